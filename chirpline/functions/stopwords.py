@@ -20,12 +20,31 @@ STOP_ENTRY_SEPARATOR = r"[^A-Za-z0-9_]+"
 # drops them.  "no" is shorter than a clean token, so it is not listed.
 NEGATIONS = ("not", "nor")
 
-# A custom stop list is inlined into the cleaning expression as a hash-set
-# lookup.  Lists beyond this size are rejected rather than shipped to every
-# task; a stop list that large is a vocabulary, not a stop list.
+# A custom stop list up to this size is inlined into the cleaning expression
+# as a hash-set lookup; larger lists are joined instead of being shipped to
+# every task (see ``remove_listed_words``).
 MAX_INLINE_STOP_WORDS = 100_000
 
 
+# Spark's default English stop list (StopWordsRemover, "english"), in Spark's
+# order.  The cleaning loads the list from Spark itself; this copy lets SQL
+# engines outside Spark state the same cleaning, and a test keeps the two equal.
+ENGLISH_STOP_WORDS_TEXT = """
+i me my myself we our ours ourselves you your yours yourself yourselves he him his himself she
+her hers herself it its itself they them their theirs themselves what which who whom this that
+these those am is are was were be been being have has had having do does did doing a an the and
+but if or because as until while of at by for with about against between into through during
+before after above below to from up down in out on off over under again further then once here
+there when where why how all any both each few more most other some such no nor not only own
+same so than too very s t can will just don should now i'll you'll he'll she'll we'll they'll
+i'd you'd he'd she'd we'd they'd i'm you're he's she's it's we're they're i've we've you've
+they've isn't aren't wasn't weren't haven't hasn't hadn't don't doesn't didn't won't wouldn't
+shan't shouldn't mustn't can't couldn't cannot could here's how's let's ought that's there's
+what's when's where's who's why's would
+"""
+ENGLISH_STOP_WORDS = tuple(ENGLISH_STOP_WORDS_TEXT.split())
+
+
 @lru_cache(maxsize=None)
 def _default_stop_words() -> tuple[str, ...]:
     from pyspark.ml.feature import StopWordsRemover
@@ -61,6 +80,6 @@ def collect_stop_words(words: DataFrame, word: str = "word") -> list[str]:
     if len(top) > MAX_INLINE_STOP_WORDS:
         raise ValueError(
             f"stop list has more than {MAX_INLINE_STOP_WORDS} words; "
-            "filter tokens with a join against it instead"
+            "remove them with a join (remove_listed_words) instead"
         )
     return sorted(r[0] for r in top)

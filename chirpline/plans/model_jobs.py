@@ -15,6 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chirpline.functions import duckdb_text as D
 from chirpline.functions import text as T
 from chirpline.operators import corpus as C
 from chirpline.operators import evaluation as E
@@ -452,3 +453,196 @@ def train_and_save_model(spark: SparkSession, corpus: DataFrame, model_dir: str)
 def audit_hand_labels(audit_rows: DataFrame) -> DataFrame:
     """``n_rows, f1``: weighted F1 of stored predictions against hand labels."""
     return E.weighted_metrics(audit_rows, "hand", "pred").select("n_rows", "f1")
+
+
+# ---------------------------------------------------------------------------
+# The same results stated in DuckDB SQL, over tables registered under their
+# names.  Naive Bayes is closed-form, so its fit, scores and holdout metrics
+# have exact statements; so do the vocabulary, count vectors, split,
+# validation, scaling and metrics.
+# ---------------------------------------------------------------------------
+
+_SPLIT_BUCKET = "(CAST(('0x' || substr(md5('42:' || CAST(id AS VARCHAR)), 1, 8)) AS BIGINT) % 100)"
+
+
+def _docs_sql(where: str = "") -> str:
+    extra = f" AND {where}" if where else ""
+    return (
+        f"SELECT row_number() OVER () AS rid, id, class, {D.clean_tokens('text')} AS t "
+        f"FROM labelled_tweets WHERE class IN (0.0, 1.0){extra}"
+    )
+
+
+def _vocab_sql(docs: str) -> str:
+    return f"""
+SELECT term, CAST(row_number() OVER (ORDER BY term_count DESC, term) - 1 AS INTEGER) AS term_index,
+       term_count, doc_freq
+FROM (SELECT w AS term, count(*) AS term_count, count(DISTINCT rid) AS doc_freq
+      FROM (SELECT rid, unnest(t) AS w FROM ({docs})) GROUP BY w)
+WHERE doc_freq >= 5
+ORDER BY term_count DESC, term LIMIT 2000
+"""
+
+
+def _nb_sql(docs: str) -> str:
+    """class, term, term_index, log_prior, log_likelihood of naive Bayes fitted on ``docs``."""
+    return f"""
+WITH d AS ({docs}),
+v AS ({_vocab_sql('SELECT * FROM d')}),
+n AS (SELECT count(*) AS n_docs, count(DISTINCT class) AS n_classes FROM d),
+nc AS (SELECT class, count(*) AS n_c FROM d GROUP BY class),
+occ AS (SELECT d2.class, v.term, count(*) AS cnt
+        FROM (SELECT class, unnest(t) AS w FROM d) d2 JOIN v ON v.term = d2.w
+        GROUP BY d2.class, v.term),
+grid AS (SELECT nc.class, nc.n_c, v.term, v.term_index, coalesce(occ.cnt, 0) AS cnt
+         FROM nc CROSS JOIN v LEFT JOIN occ ON occ.class = nc.class AND occ.term = v.term),
+tot AS (SELECT class, sum(cnt) AS total_c FROM grid GROUP BY class),
+vs AS (SELECT count(*) AS n_terms FROM v)
+SELECT grid.class, grid.term, grid.term_index,
+       ln((grid.n_c + 1.0) / (n.n_docs + n.n_classes)) AS log_prior,
+       ln((grid.cnt + 1.0) / (tot.total_c + vs.n_terms)) AS log_likelihood
+FROM grid JOIN tot ON tot.class = grid.class, n, vs
+"""
+
+
+def _nb_scores_sql(model: str, rows: str, keep: str) -> str:
+    """score_0, score_1, predicted of ``rows`` (with ``rid``, ``t`` and ``keep``)."""
+    return f"""
+WITH m AS ({model}),
+pri AS (SELECT DISTINCT class, log_prior FROM m),
+r AS ({rows}),
+occ AS (SELECT x.rid, m.class, sum(m.log_likelihood) AS ll
+        FROM (SELECT rid, unnest(t) AS w FROM r) x JOIN m ON m.term = x.w GROUP BY x.rid, m.class),
+sc AS (SELECT r.rid, pri.class, pri.log_prior + coalesce(occ.ll, 0.0) AS score
+       FROM r CROSS JOIN pri LEFT JOIN occ ON occ.rid = r.rid AND occ.class = pri.class)
+SELECT {keep}, s0.score AS score_0, s1.score AS score_1,
+       CASE WHEN s1.score > s0.score THEN 1.0 ELSE 0.0 END AS predicted
+FROM r JOIN sc s0 ON s0.rid = r.rid AND s0.class = 0.0
+       JOIN sc s1 ON s1.rid = r.rid AND s1.class = 1.0
+"""
+
+
+def _weighted_sql(rows: str, label: str, pred: str) -> str:
+    """n_rows, f1, weighted_precision, weighted_recall of ``rows``."""
+    return f"""
+WITH u AS (SELECT {label} AS l, {pred} AS p FROM ({rows}) WHERE {label} IS NOT NULL AND {pred} IS NOT NULL),
+c AS (SELECT l AS class, count(*) AS support,
+             (SELECT count(*) FROM u u2 WHERE u2.p = u.l) AS predicted_count,
+             sum(CASE WHEN p = l THEN 1 ELSE 0 END) AS tp
+      FROM u GROUP BY l),
+pc AS (SELECT class, support, predicted_count,
+              CASE WHEN predicted_count = 0 THEN 0.0 ELSE tp / predicted_count END AS precision,
+              tp / support AS recall FROM c),
+f AS (SELECT *, CASE WHEN precision + recall > 0 THEN 2 * precision * recall / (precision + recall)
+                     ELSE 0.0 END AS f1 FROM pc)
+SELECT coalesce(sum(support), 0) AS n_rows,
+       sum(support * f1) / sum(support) AS f1,
+       sum(support * precision) / sum(support) AS weighted_precision,
+       sum(support * recall) / sum(support) AS weighted_recall
+FROM f
+"""
+
+
+VOCABULARY_SQL = _vocab_sql(_docs_sql())
+
+COUNT_VECTORS_SQL = f"""
+WITH v AS ({VOCABULARY_SQL}),
+f AS (SELECT row_number() OVER () AS rid, msg_id, received_at, {D.clean_tokens('text')} AS t
+      FROM tweet_stream)
+SELECT any_value(msg_id) AS msg_id, any_value(received_at) AS received_at, v.term_index,
+       CAST(count(*) AS DOUBLE) AS count
+FROM (SELECT rid, msg_id, received_at, unnest(t) AS w FROM f) x JOIN v ON v.term = x.w
+GROUP BY rid, v.term_index
+"""
+
+TRAIN_NAIVE_BAYES_SQL = _nb_sql(_docs_sql())
+
+_FEED_ROWS_SQL = (
+    "SELECT row_number() OVER () AS rid, msg_id, received_at, "
+    f"{D.clean_tokens('text')} AS t FROM tweet_stream"
+)
+
+SCORE_NAIVE_BAYES_SQL = _nb_scores_sql(
+    TRAIN_NAIVE_BAYES_SQL,
+    f"SELECT * FROM ({_FEED_ROWS_SQL}) WHERE len(t) > 0",
+    "r.msg_id, r.received_at",
+)
+
+HOLDOUT_NAIVE_BAYES_SQL = f"""
+WITH scored AS ({_nb_scores_sql(
+    _nb_sql(_docs_sql(f"{_SPLIT_BUCKET} < 80")),
+    _docs_sql(f"{_SPLIT_BUCKET} >= 80"),
+    "r.class",
+)}),
+sides AS (SELECT sum(CASE WHEN {_SPLIT_BUCKET} < 80 THEN 1 ELSE 0 END) AS n_train,
+                 sum(CASE WHEN {_SPLIT_BUCKET} >= 80 THEN 1 ELSE 0 END) AS n_test
+          FROM labelled_tweets WHERE class IN (0.0, 1.0)),
+m AS ({_weighted_sql('SELECT * FROM scored', 'class', 'predicted')})
+SELECT sides.n_train, sides.n_test, m.f1, m.weighted_precision, m.weighted_recall FROM sides, m
+"""
+
+HOURLY_SENTIMENT_SHARE_SQL = f"""
+WITH f AS (SELECT msg_id, received_at, created_at, text, {D.clean_tokens('text')} AS t
+           FROM tweet_stream WHERE created_at IS NOT NULL),
+firsts AS (SELECT row_number() OVER () AS rid, msg_id, created_at, t FROM (
+             SELECT *, row_number() OVER (PARTITION BY msg_id ORDER BY received_at) AS k
+             FROM f WHERE len(t) > 0) WHERE k = 1),
+scored AS ({_nb_scores_sql(TRAIN_NAIVE_BAYES_SQL, 'SELECT * FROM firsts', 'r.created_at')})
+SELECT to_timestamp(floor(epoch(created_at) / 3600) * 3600) AS hour_start,
+       count(*) AS n_messages,
+       CAST(sum(CASE WHEN predicted = 1.0 THEN 1 ELSE 0 END) AS BIGINT) AS n_positive,
+       sum(CASE WHEN predicted = 1.0 THEN 1 ELSE 0 END) / count(*) AS share_positive
+FROM scored GROUP BY 1
+"""
+
+WEIGHTED_METRICS_SQL = _weighted_sql("SELECT * FROM hand_audit", "hand", "pred")
+
+PER_CLASS_METRICS_SQL = """
+WITH u AS (SELECT hand AS l, pred AS p FROM hand_audit WHERE hand IS NOT NULL AND pred IS NOT NULL),
+c AS (SELECT l AS class, count(*) AS support,
+             (SELECT count(*) FROM u u2 WHERE u2.p = u.l) AS predicted_count,
+             sum(CASE WHEN p = l THEN 1 ELSE 0 END) AS tp
+      FROM u GROUP BY l),
+pc AS (SELECT class, support, predicted_count,
+              CASE WHEN predicted_count = 0 THEN 0.0 ELSE tp / predicted_count END AS precision,
+              tp / support AS recall FROM c)
+SELECT class, support, predicted_count, precision, recall,
+       CASE WHEN precision + recall > 0 THEN 2 * precision * recall / (precision + recall)
+            ELSE 0.0 END AS f1
+FROM pc
+"""
+
+CONFUSION_MATRIX_SQL = """
+SELECT hand, pred, count(*) AS n_rows FROM hand_audit
+WHERE hand IS NOT NULL AND pred IS NOT NULL GROUP BY hand, pred
+"""
+
+TRAIN_TEST_SPLIT_SQL = f"""
+SELECT id, CASE WHEN {_SPLIT_BUCKET} >= 80 THEN 'test' ELSE 'train' END AS side
+FROM (SELECT DISTINCT id FROM labelled_tweets)
+"""
+
+VALIDATE_LABELLED_CORPUS_SQL = """
+SELECT id, class, text, CASE WHEN class IS NULL THEN 'null_class' ELSE 'bad_class' END AS reason
+FROM labelled_tweets WHERE class IS NULL OR class NOT IN (0.0, 1.0)
+"""
+
+MINMAX_SCALE_SQL = """
+WITH lens AS (SELECT len(embedding) AS n, count(*) AS c FROM embeddings
+              WHERE embedding IS NOT NULL GROUP BY 1),
+d AS (SELECT n FROM lens ORDER BY c DESC, n LIMIT 1),
+fit AS (SELECT e.vec_id, e.embedding FROM embeddings e, d
+        WHERE e.embedding IS NOT NULL AND len(e.embedding) = d.n
+          AND NOT list_bool_or(list_transform(e.embedding, lambda x: x IS NULL OR isnan(x)))),
+dims AS (SELECT i, min(x) AS mn, max(x) AS mx FROM (
+           SELECT unnest(range(1, len(embedding) + 1)) AS i, unnest(embedding)::DOUBLE AS x
+           FROM fit) GROUP BY i),
+b AS (SELECT list(mn ORDER BY i) AS mns, list(mx ORDER BY i) AS mxs FROM dims)
+SELECT e.vec_id,
+       CASE WHEN f.vec_id IS NULL THEN NULL ELSE
+         list_transform(range(1, len(e.embedding) + 1), lambda i:
+           CASE WHEN b.mxs[i] = b.mns[i] THEN 0.5
+                ELSE (e.embedding[i]::DOUBLE - b.mns[i]) / (b.mxs[i] - b.mns[i]) END)
+       END AS scaled
+FROM embeddings e LEFT JOIN fit f ON f.vec_id = e.vec_id, b
+"""

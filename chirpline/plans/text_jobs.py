@@ -10,8 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chirpline.functions import duckdb_text as D
 from chirpline.functions import text as T
-from chirpline.functions.stopwords import NEGATIONS, collect_stop_words, parse_stop_list
+from chirpline.functions.stopwords import (
+    MAX_INLINE_STOP_WORDS,
+    NEGATIONS,
+    collect_stop_words,
+    parse_stop_list,
+)
 from chirpline.operators import words as W
 from chirpline.operators.features import labelled_documents
 from chirpline.sources.tables import feed, labelled, stop_list
@@ -81,9 +87,18 @@ def custom_stop_list_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def remove_custom_stop_words_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean tokens with the custom stop list in place of the English one."""
-    words = collect_stop_words(parse_stop_list(stop_list(spark, data_dir)))
-    return feed(spark, data_dir).select(*KEY, T.clean_tokens("text", words).alias("tokens"))
+    """Clean tokens with the custom stop list in place of the English one.
+
+    A stop list up to ``MAX_INLINE_STOP_WORDS`` words is inlined into the
+    cleaning expression as a hash-set lookup; a larger one is joined.
+    """
+    listed = parse_stop_list(stop_list(spark, data_dir))
+    rows = feed(spark, data_dir)
+    if listed.limit(MAX_INLINE_STOP_WORDS + 1).count() <= MAX_INLINE_STOP_WORDS:
+        words = collect_stop_words(listed)
+        return rows.select(*KEY, T.clean_tokens("text", words).alias("tokens"))
+    runs = rows.select(*KEY, T.clean_tokens("text", stop_words=()).alias("t"))
+    return W.remove_listed_words(runs, "t", listed, keep=KEY)
 
 
 def clean_tokens_whole_urls_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,3 +176,92 @@ def approx_distinct_words_job(spark: SparkSession, data_dir: str) -> DataFrame:
     df = feed(spark, data_dir).select("lang", T.clean_tokens("text").alias("t"))
     est = W.approx_distinct_words(df, "t", by=["lang"])
     return est.select("lang", F.col("est").cast("bigint").alias("est_distinct_words"))
+
+
+# ---------------------------------------------------------------------------
+# The same results stated in DuckDB SQL, over tables registered under their
+# names.  Tests compare each job with its statement.
+# ---------------------------------------------------------------------------
+
+_FEED_COLS = "msg_id, received_at"
+
+
+def _feed_select(expr: str, name: str) -> str:
+    return f"SELECT {_FEED_COLS}, {expr} AS {name} FROM tweet_stream"
+
+
+STRIP_LINKS_SQL = _feed_select(D.strip_links("text"), "text")
+STRIP_MENTIONS_SQL = _feed_select(D.strip_mentions("text"), "text")
+STRIP_HASHTAGS_SQL = _feed_select(D.strip_hashtags("text"), "text")
+STRIP_PUNCTUATION_SQL = _feed_select(D.strip_punctuation("text"), "text")
+SQUEEZE_SPACES_SQL = _feed_select(D.squeeze_spaces("text"), "text")
+LOWERCASE_SQL = _feed_select("lower(text)", "text")
+DROP_SHORT_WORDS_SQL = _feed_select(D.drop_short_words(D.strip_punctuation("text")), "text")
+TOKENIZE_SQL = _feed_select(D.tokenize("text"), "tokens")
+REMOVE_STOP_WORDS_SQL = _feed_select(
+    D.remove_words(D.tokenize("text"), D.ENGLISH_STOP_WORDS), "tokens"
+)
+CLEAN_TOKENS_SQL = _feed_select(D.clean_tokens("text"), "clean_tokens")
+CLEAN_TOKENS_WHOLE_URLS_SQL = _feed_select(D.clean_tokens("text", whole_urls=True), "tokens")
+CLEAN_TOKENS_KEEP_NEGATION_SQL = _feed_select(
+    D.clean_tokens("text", keep_words=NEGATIONS), "tokens"
+)
+
+CUSTOM_STOP_LIST_SQL = """
+SELECT DISTINCT lower(piece) AS word
+FROM (SELECT unnest(regexp_split_to_array(entry, '[^A-Za-z0-9_]+')) AS piece FROM stop_list)
+WHERE piece <> ''
+"""
+
+REMOVE_CUSTOM_STOP_WORDS_SQL = f"""
+WITH custom AS (SELECT list(word) AS words FROM ({CUSTOM_STOP_LIST_SQL}))
+SELECT {_FEED_COLS},
+       list_filter(coalesce(list_transform(regexp_extract_all({D.markup_removed('text')},
+                   '[a-zA-Z]{{3,}}'), lambda t: lower(t)), []),
+                   lambda t: NOT list_contains(custom.words, lower(t))) AS tokens
+FROM tweet_stream, custom
+"""
+
+FEED_TOKENS_SQL = f"SELECT {_FEED_COLS}, {D.clean_tokens('text')} AS t FROM tweet_stream"
+
+NONEMPTY_MESSAGES_SQL = f"""
+SELECT {_FEED_COLS}, CAST(len(t) AS INTEGER) AS n_tokens FROM ({FEED_TOKENS_SQL}) WHERE len(t) > 0
+"""
+
+TOKENS_AS_TEXT_SQL = f"""
+SELECT {_FEED_COLS}, array_to_string(t, ',') AS tokens_text FROM ({FEED_TOKENS_SQL})
+"""
+
+EXPLODE_WORDS_SQL = f"""
+SELECT {_FEED_COLS}, CAST(unnest(range(0, len(t))) AS INTEGER) AS position, unnest(t) AS word
+FROM ({FEED_TOKENS_SQL}) WHERE len(t) > 0
+"""
+
+WORD_COUNTS_SQL = f"""
+SELECT word, count(*) AS count FROM (SELECT unnest(t) AS word FROM ({FEED_TOKENS_SQL}))
+GROUP BY word
+"""
+
+TOP_WORDS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY count DESC, word) AS INTEGER) AS rank, word, count
+FROM ({WORD_COUNTS_SQL}) ORDER BY count DESC, word LIMIT 10
+"""
+
+DOC_TOKENS_SQL = f"""
+SELECT row_number() OVER () AS rid, class, {D.clean_tokens('text')} AS t
+FROM labelled_tweets WHERE class IN (0.0, 1.0)
+"""
+
+CLASS_WORD_COUNTS_SQL = f"""
+SELECT class, word, count(*) AS count, count(DISTINCT rid) AS doc_freq
+FROM (SELECT rid, class, unnest(t) AS word FROM ({DOC_TOKENS_SQL}))
+GROUP BY class, word
+"""
+
+TOP_WORDS_BY_CLASS_SQL = f"""
+SELECT class, CAST(rank AS INTEGER) AS rank, word, count FROM (
+  SELECT class, word, count,
+         row_number() OVER (PARTITION BY class ORDER BY count DESC, word) AS rank
+  FROM ({CLASS_WORD_COUNTS_SQL}))
+WHERE rank <= 10
+"""

@@ -16,7 +16,13 @@ from chirpline.sources.tables import AUDIT_SCHEMA, LABELLED_SCHEMA
 # Timestamps are written with microseconds and an explicit offset.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
+# The reader turns an unquoted empty field into this marker, which no real
+# field equals, and the marker into null; a quoted empty field stays "".
+# With the default marker ("") both would read as null.
+NULL_MARKER = "\u0000"
+
 READ_OPTIONS = {
+    "nullValue": NULL_MARKER,
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
