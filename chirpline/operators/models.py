@@ -84,16 +84,21 @@ def fit_text_model(
 
     ``docs`` holds raw text and a 0.0/1.0 label; other rows must be removed
     before (see ``labelled_documents``).  Returns the pipeline and the
-    vocabulary table.  The featurised training rows are persisted while the
-    iterative solver runs and released afterwards.
+    vocabulary table.  The cleaned rows are persisted while the vocabulary is
+    chosen and the featurised rows while the iterative solver runs, so the
+    text is cleaned once; both are released afterwards.
     """
     clean = cleaning_stage(text, tokens)
-    cleaned = clean.transform(docs.select(text, label))
-    vectorizer, vocab = fit_count_vectorizer(cleaned, tokens, features)
-    train = vectorizer.transform(cleaned).select(label, features)
-    train.persist(StorageLevel.MEMORY_AND_DISK)
+    cleaned = clean.transform(docs.select(text, label)).select(label, tokens)
+    cleaned.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        vectorizer, vocab = fit_count_vectorizer(cleaned, tokens, features)
+        train = vectorizer.transform(cleaned).select(label, features)
+        train.persist(StorageLevel.MEMORY_AND_DISK)
         check_binary_labels(train, label)
+    finally:
+        cleaned.unpersist()
+    try:
         model = make_classifier(classifier, label, features, prediction).fit(train)
     finally:
         train.unpersist()

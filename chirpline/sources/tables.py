@@ -48,9 +48,24 @@ STOP_LIST_SCHEMA = StructType(
 )
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the session has cores.
+
+    A table stored as one large row group is read by a single task, which
+    would then run all the text cleaning alone.  Such inputs are
+    redistributed round-robin once, right after the scan (projections and
+    filters still reach the scan).  Inputs of many files or row groups,
+    as at cluster scale, are left as they are, so no shuffle is added.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one Parquet table ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return spread(spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet"))
 
 
 def feed(spark: SparkSession, data_dir: str) -> DataFrame:

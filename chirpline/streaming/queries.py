@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -160,27 +161,64 @@ def read_word_counts(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).groupBy("word").agg(F.max("count").alias("count"))
 
 
-def publish_ranking(
-    spark: SparkSession, counts: DataFrame, table: str, k: int, snapshot_path: str | None
-) -> None:
-    """Replace the live ranking table, and the one-file CSV snapshot, with the top ``k``.
+class RankingPublisher:
+    """Keeps the running top ``k`` from the words each trigger updated.
 
-    ``counts`` is the full running count of one trigger; only its ``k`` top
-    rows reach the driver.
+    Counts only grow, so after a trigger the top ``k`` lies within the
+    previous top ``k`` plus the top ``k`` of the words that trigger updated.
+    Each trigger therefore reads only its updated words, never the whole
+    count state.  The ranking of every trigger is logged under ``log_path``
+    (one ``epoch=`` partition each), so a restarted query starts from the
+    ranking of the last trigger before the one it replays.  After each
+    trigger the live table ``table`` and, if given, the one-file CSV
+    snapshot are replaced.
     """
-    top = counts.orderBy(F.desc("count"), F.asc("word")).limit(k).collect()
-    rows = [(i + 1, r["word"], int(r["count"])) for i, r in enumerate(top)]
-    ranking = spark.createDataFrame(rows, "rank int, word string, count bigint")
-    ranking.createOrReplaceTempView(table)
-    if snapshot_path:
-        (
-            ranking.select("word", "count")
-            .coalesce(1)
-            .write.mode("overwrite")
-            .option("header", "false")
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-            .csv(snapshot_path)
+
+    def __init__(self, spark: SparkSession, table: str, k: int, log_path: str,
+                 snapshot_path: str | None = None):
+        self.spark = spark
+        self.table = table
+        self.k = k
+        self.log_path = log_path
+        self.snapshot_path = snapshot_path
+        self.last: tuple[int, list[tuple[str, int]]] | None = None
+
+    def previous(self, epoch_id: int) -> list[tuple[str, int]]:
+        if self.last is not None and self.last[0] < epoch_id:
+            return self.last[1]
+        try:
+            log = self.spark.read.parquet(self.log_path).where(F.col("epoch") < epoch_id)
+        except AnalysisException as exc:
+            if exc.getCondition() == "PATH_NOT_FOUND":
+                return []
+            raise
+        latest = log.agg(F.max("epoch")).first()[0]
+        if latest is None:
+            return []
+        rows = log.where(F.col("epoch") == latest).collect()
+        return [(r["word"], int(r["count"])) for r in rows]
+
+    def __call__(self, updated: DataFrame, epoch_id: int) -> None:
+        fresh = updated.orderBy(F.desc("count"), F.asc("word")).limit(self.k).collect()
+        best: dict[str, int] = {}
+        for word, count in self.previous(epoch_id) + [(r["word"], int(r["count"])) for r in fresh]:
+            best[word] = max(count, best.get(word, 0))
+        top = sorted(best.items(), key=lambda wc: (-wc[1], wc[0]))[: self.k]
+        ranking = self.spark.createDataFrame(
+            [(i + 1, w, c) for i, (w, c) in enumerate(top)], "rank int, word string, count bigint"
         )
+        _write_epoch(ranking.coalesce(1), self.log_path, epoch_id)
+        ranking.createOrReplaceTempView(self.table)
+        if self.snapshot_path:
+            (
+                ranking.select("word", "count")
+                .coalesce(1)
+                .write.mode("overwrite")
+                .option("header", "false")
+                .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+                .csv(self.snapshot_path)
+            )
+        self.last = (epoch_id, top)
 
 
 def start_top_words(
@@ -191,20 +229,22 @@ def start_top_words(
     k: int = 10,
     snapshot_path: str | None = None,
     trigger: dict | None = LIVE_TRIGGER,
+    ranking_log: str | None = None,
 ) -> StreamingQuery:
     """Running top ``k`` words, published after each trigger.
 
-    The counts are a stateful aggregation in complete mode; after each
-    trigger the live table ``table`` (a temporary view SQL can query) and,
-    if given, the snapshot folder holding one headerless CSV file are
-    replaced with the ranking.  With the default trigger that happens every
-    70 seconds.
+    The counts are a stateful aggregation in update mode; see
+    ``RankingPublisher`` for how the ranking follows them.  With the default
+    trigger the table and snapshot are replaced every 70 seconds.
+    ``ranking_log`` defaults to a folder next to the checkpoint.
     """
     counts = stream_words(messages).groupBy("word").count()
+    log = ranking_log or f"{checkpoint.rstrip('/')}-ranking"
+    publisher = RankingPublisher(spark, table, k, log, snapshot_path)
     return (
         _writer(counts, checkpoint, trigger, name=f"{table}_counts")
-        .outputMode("complete")
-        .foreachBatch(lambda df, epoch: publish_ranking(spark, df, table, k, snapshot_path))
+        .outputMode("update")
+        .foreachBatch(publisher)
         .start()
     )
 
