@@ -247,8 +247,10 @@ def export_day_for_labelling_job(
 ) -> DataFrame:
     """Score one UTC day of the feed with the saved model and write it for hand labelling.
 
-    Writes one headered CSV with columns ``text, pred, hand`` (hand empty)
-    and returns ``scored_at, text, pred, hand``.
+    Writes a headered CSV dataset with columns ``text, pred, hand`` (hand
+    empty), one part per task with its own header, which ``read_audit_csv``
+    reads back as one table; a day of messages is never funnelled through a
+    single writer.  Returns ``scored_at, text, pred, hand``.
     """
     work = new_work_dir(spark, "export_day")
     train_and_save(spark, labelled(spark, data_dir), f"{work}/model")
@@ -265,7 +267,7 @@ def export_day_for_labelling_job(
         F.lit(None).cast("double").alias("hand"),
     )
     scored.persist(StorageLevel.MEMORY_AND_DISK)
-    write_csv(scored.select("text", "pred", "hand"), out_path or f"{work}/export", single_file=True)
+    write_csv(scored.select("text", "pred", "hand"), out_path or f"{work}/export")
     return scored
 
 
@@ -455,6 +457,49 @@ def audit_hand_labels(audit_rows: DataFrame) -> DataFrame:
     return E.weighted_metrics(audit_rows, "hand", "pred").select("n_rows", "f1")
 
 
+def _first_deliveries_scored(spark: SparkSession, data_dir: str, extra: tuple[str, ...]):
+    """Naive Bayes predictions of each message's earliest-received row with tokens."""
+    model, _ = fit_model(spark, data_dir, "naive_bayes")
+    rows = feed(spark, data_dir).select("msg_id", "received_at", *extra, "text")
+    rows = T.with_clean_tokens(rows, "text", nonempty=True).drop("clean_tokens")
+    first = rows.groupBy("msg_id").agg(
+        F.min(F.struct("received_at", *extra, "text")).alias("r")
+    ).select("msg_id", *[f"r.{c}" for c in extra], "r.text")
+    return M.score(model, first, nonempty=False)
+
+
+def sentiment_by_language_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct messages per feed language and the share naive Bayes scores positive.
+
+    Shows whether a model trained on the labelled corpus leans one way on
+    other languages.  A message counts once, from its earliest-received row
+    with clean tokens; a null language is its own group.
+    """
+    scored = _first_deliveries_scored(spark, data_dir, ("lang",))
+    return (
+        scored.groupBy("lang")
+        .agg(
+            F.count(F.lit(1)).alias("n_messages"),
+            F.sum(F.when(F.col("predicted") == 1.0, 1).otherwise(0)).cast("bigint")
+            .alias("n_positive"),
+        )
+        .withColumn("share_positive", F.col("n_positive") / F.col("n_messages"))
+    )
+
+
+def top_words_by_predicted_class_job(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` most used clean words among feed rows naive Bayes scores positive,
+    and among those it scores negative (every row counts, as in the word counts)."""
+    from chirpline.operators import words as W
+
+    model, _ = fit_model(spark, data_dir, "naive_bayes")
+    scored = M.score(model, feed(spark, data_dir).select("text"))
+    counts = scored.select("predicted", F.explode("clean_tokens").alias("word")).groupBy(
+        "predicted", "word").count()
+    return W.top_words(counts, k, by=["predicted"]).select(
+        "predicted", F.col("rank").cast("int"), "word", "count")
+
+
 # ---------------------------------------------------------------------------
 # The same results stated in DuckDB SQL, over tables registered under their
 # names.  Naive Bayes is closed-form, so its fit, scores and holdout metrics
@@ -505,7 +550,7 @@ FROM grid JOIN tot ON tot.class = grid.class, n, vs
 """
 
 
-def _nb_scores_sql(model: str, rows: str, keep: str) -> str:
+def nb_scores_sql(model: str, rows: str, keep: str) -> str:
     """score_0, score_1, predicted of ``rows`` (with ``rid``, ``t`` and ``keep``)."""
     return f"""
 WITH m AS ({model}),
@@ -562,14 +607,14 @@ _FEED_ROWS_SQL = (
     f"{D.clean_tokens('text')} AS t FROM tweet_stream"
 )
 
-SCORE_NAIVE_BAYES_SQL = _nb_scores_sql(
+SCORE_NAIVE_BAYES_SQL = nb_scores_sql(
     TRAIN_NAIVE_BAYES_SQL,
     f"SELECT * FROM ({_FEED_ROWS_SQL}) WHERE len(t) > 0",
     "r.msg_id, r.received_at",
 )
 
 HOLDOUT_NAIVE_BAYES_SQL = f"""
-WITH scored AS ({_nb_scores_sql(
+WITH scored AS ({nb_scores_sql(
     _nb_sql(_docs_sql(f"{_SPLIT_BUCKET} < 80")),
     _docs_sql(f"{_SPLIT_BUCKET} >= 80"),
     "r.class",
@@ -587,7 +632,7 @@ WITH f AS (SELECT msg_id, received_at, created_at, text, {D.clean_tokens('text')
 firsts AS (SELECT row_number() OVER () AS rid, msg_id, created_at, t FROM (
              SELECT *, row_number() OVER (PARTITION BY msg_id ORDER BY received_at) AS k
              FROM f WHERE len(t) > 0) WHERE k = 1),
-scored AS ({_nb_scores_sql(TRAIN_NAIVE_BAYES_SQL, 'SELECT * FROM firsts', 'r.created_at')})
+scored AS ({nb_scores_sql(TRAIN_NAIVE_BAYES_SQL, 'SELECT * FROM firsts', 'r.created_at')})
 SELECT to_timestamp(floor(epoch(created_at) / 3600) * 3600) AS hour_start,
        count(*) AS n_messages,
        CAST(sum(CASE WHEN predicted = 1.0 THEN 1 ELSE 0 END) AS BIGINT) AS n_positive,
@@ -646,3 +691,25 @@ SELECT e.vec_id,
        END AS scaled
 FROM embeddings e LEFT JOIN fit f ON f.vec_id = e.vec_id, b
 """
+
+SENTIMENT_BY_LANGUAGE_SQL = f"""
+WITH f AS (SELECT msg_id, received_at, lang, text, {D.clean_tokens('text')} AS t FROM tweet_stream),
+firsts AS (SELECT row_number() OVER () AS rid, msg_id, lang, t FROM (
+             SELECT *, row_number() OVER (PARTITION BY msg_id ORDER BY received_at) AS k
+             FROM f WHERE len(t) > 0) WHERE k = 1),
+scored AS ({nb_scores_sql(TRAIN_NAIVE_BAYES_SQL, 'SELECT * FROM firsts', 'r.lang')})
+SELECT lang, count(*) AS n_messages,
+       CAST(sum(CASE WHEN predicted = 1.0 THEN 1 ELSE 0 END) AS BIGINT) AS n_positive,
+       sum(CASE WHEN predicted = 1.0 THEN 1 ELSE 0 END) / count(*) AS share_positive
+FROM scored GROUP BY lang
+"""
+
+TOP_WORDS_BY_PREDICTED_CLASS_SQL = f"""
+WITH scored AS ({nb_scores_sql(
+    TRAIN_NAIVE_BAYES_SQL, f"SELECT * FROM ({_FEED_ROWS_SQL}) WHERE len(t) > 0", "r.t")}),
+c AS (SELECT predicted, word, count(*) AS count
+      FROM (SELECT predicted, unnest(t) AS word FROM scored) GROUP BY predicted, word)
+SELECT predicted, CAST(rank AS INTEGER) AS rank, word, count FROM (
+  SELECT *, row_number() OVER (PARTITION BY predicted ORDER BY count DESC, word) AS rank FROM c)
+WHERE rank <= 10
+"""

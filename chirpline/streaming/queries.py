@@ -289,6 +289,45 @@ def read_hourly_top_words(spark: SparkSession, path: str, k: int = 10) -> DataFr
     )
 
 
+def start_sentiment_share(
+    model: PipelineModel,
+    messages: DataFrame,
+    path: str,
+    checkpoint: str,
+    window: str = "10 minutes",
+    lateness: str = "72 hours",
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Scored messages and positive predictions per window of posting time.
+
+    Every row with clean tokens counts.  Rows posted more than ``lateness``
+    behind the latest posting time may be dropped, and a window's state goes
+    once the watermark passes it.  Each trigger appends the windows it
+    changed; ``read_sentiment_share`` gives the current value of each.
+    """
+    rows = messages.where(F.col("created_at").isNotNull()).withWatermark("created_at", lateness)
+    scored = M.score(model, rows.select("created_at", "text"))
+    per_window = scored.groupBy(F.window("created_at", window)).agg(
+        F.count(F.lit(1)).alias("n_messages"),
+        F.sum(F.when(F.col("predicted") == 1.0, 1).otherwise(0)).cast("bigint")
+        .alias("n_positive"),
+    ).select(F.col("window.start").alias("window_start"), "n_messages", "n_positive")
+    return (
+        _writer(per_window, checkpoint, trigger)
+        .outputMode("update")
+        .foreachBatch(lambda df, epoch: _write_epoch(df, path, epoch))
+        .start()
+    )
+
+
+def read_sentiment_share(spark: SparkSession, path: str) -> DataFrame:
+    """``window_start, n_messages, n_positive, share_positive`` per window (counts only grow)."""
+    latest = spark.read.parquet(path).groupBy("window_start").agg(
+        F.max("n_messages").alias("n_messages"), F.max("n_positive").alias("n_positive")
+    )
+    return latest.withColumn("share_positive", F.col("n_positive") / F.col("n_messages"))
+
+
 # ---------------------------------------------------------------------------
 # Deduplication, keyed merge and joins
 # ---------------------------------------------------------------------------
