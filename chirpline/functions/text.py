@@ -238,10 +238,11 @@ def tokens_as_text(tokens: str) -> Column:
 
 
 def stepwise_clean_tokens(column: str, stop_words: Iterable[str] | None = None) -> Column:
-    """The cleaning chain step by step, as the original application ran it.
+    """The cleaning chain step by step: markup removal, punctuation blanked,
+    spaces squeezed, lower-cased, short words dropped, split, stop words removed.
 
     Kept for comparison with the fused ``clean_tokens``: both give the same
-    tokens, except that a text cleaning to nothing gives ``[""]`` here.
+    tokens, except that empty pieces (``""``) can remain here.
     """
     text = strip_markup_sql(_col_sql(column))
     text = drop_short_words_sql(lowercase_sql(squeeze_spaces_sql(strip_punctuation_sql(text))))

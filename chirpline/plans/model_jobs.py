@@ -11,8 +11,8 @@ from __future__ import annotations
 from datetime import datetime, timedelta, timezone
 
 from pyspark import StorageLevel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chirpline.functions import duckdb_text as D
@@ -21,6 +21,7 @@ from chirpline.operators import corpus as C
 from chirpline.operators import evaluation as E
 from chirpline.operators import features as V
 from chirpline.operators import models as M
+from chirpline.operators import words as W
 from chirpline.session import new_work_dir
 from chirpline.sources.csv import write_csv
 from chirpline.sources.tables import audit, feed, labelled, read_table
@@ -381,8 +382,6 @@ def _featurize(kind: str, train: DataFrame, test: DataFrame):
         idf = V.fit_idf(tr, "tf", "features")
         return idf.transform(tr), idf.transform(htf.transform(test))
     if kind == "word2vec":
-        from pyspark.ml.functions import array_to_vector
-
         vectors = V.word_vectors(V.fit_word2vec(train, "clean_tokens"))
         keep = ["_row", "class"]
         tr = V.mean_word_vectors(train, "clean_tokens", vectors, "m", keep)
@@ -431,8 +430,6 @@ def compare_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
         results, "vectorizer string, classifier string, f1 double, "
                  "weighted_precision double, weighted_recall double"
     )
-    from pyspark.sql import Window
-
     order = Window.orderBy(F.desc_nulls_last("f1"), "vectorizer", "classifier")
     return table.withColumn("rank", F.row_number().over(order))
 
@@ -490,8 +487,6 @@ def sentiment_by_language_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_words_by_predicted_class_job(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` most used clean words among feed rows naive Bayes scores positive,
     and among those it scores negative (every row counts, as in the word counts)."""
-    from chirpline.operators import words as W
-
     model, _ = fit_model(spark, data_dir, "naive_bayes")
     scored = M.score(model, feed(spark, data_dir).select("text"))
     counts = scored.select("predicted", F.explode("clean_tokens").alias("word")).groupBy(
