@@ -43,6 +43,9 @@ CASES = {
     "confusion_matrix": (MJ.confusion_matrix_job, MJ.CONFUSION_MATRIX_SQL),
     "train_test_split": (MJ.train_test_split_job, MJ.TRAIN_TEST_SPLIT_SQL),
     "minmax_scale": (MJ.minmax_scale_job, MJ.MINMAX_SCALE_SQL),
+    "sentiment_by_language": (MJ.sentiment_by_language_job, MJ.SENTIMENT_BY_LANGUAGE_SQL),
+    "top_words_by_predicted_class": (MJ.top_words_by_predicted_class_job,
+                                     MJ.TOP_WORDS_BY_PREDICTED_CLASS_SQL),
 }
 
 
