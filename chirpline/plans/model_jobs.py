@@ -87,25 +87,22 @@ def tfidf_vectors_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _fit_w2v(spark: SparkSession, data_dir: str):
     docs = _doc_tokens(_docs(spark, data_dir))
-    return V.word_vectors(V.fit_word2vec(docs, "clean_tokens")), docs
+    return V.fit_word2vec(docs, "clean_tokens"), docs
 
 
 def word2vec_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean 3-dimensional word vector of each feed message."""
-    vectors, _ = _fit_w2v(spark, data_dir)
-    return V.mean_word_vectors(_feed_tokens(spark, data_dir), "clean_tokens", vectors,
+    model, _ = _fit_w2v(spark, data_dir)
+    return V.mean_word_vectors(_feed_tokens(spark, data_dir), "clean_tokens", model,
                                "features", KEY)
 
 
 def word2vec_scaled_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word2Vec message vectors min-max scaled (bounds from the corpus) and clamped."""
-    vectors, docs = _fit_w2v(spark, data_dir)
-    doc_means = V.mean_word_vectors(
-        docs.withColumn("_row", F.monotonically_increasing_id()), "clean_tokens", vectors,
-        "features", ["_row"],
-    )
+    model, docs = _fit_w2v(spark, data_dir)
+    doc_means = V.mean_word_vectors(docs, "clean_tokens", model, "features", ["class"])
     mins, maxs = V.fit_min_max(doc_means, "features")
-    feed_means = V.mean_word_vectors(_feed_tokens(spark, data_dir), "clean_tokens", vectors,
+    feed_means = V.mean_word_vectors(_feed_tokens(spark, data_dir), "clean_tokens", model,
                                      "features", KEY)
     return feed_means.select(
         *KEY, V.min_max_scaled(F.col("features"), mins, maxs, clamp=True).alias("features")
@@ -382,10 +379,10 @@ def _featurize(kind: str, train: DataFrame, test: DataFrame):
         idf = V.fit_idf(tr, "tf", "features")
         return idf.transform(tr), idf.transform(htf.transform(test))
     if kind == "word2vec":
-        vectors = V.word_vectors(V.fit_word2vec(train, "clean_tokens"))
+        w2v = V.fit_word2vec(train, "clean_tokens")
         keep = ["_row", "class"]
-        tr = V.mean_word_vectors(train, "clean_tokens", vectors, "m", keep)
-        te = V.mean_word_vectors(test, "clean_tokens", vectors, "m", keep)
+        tr = V.mean_word_vectors(train, "clean_tokens", w2v, "m", keep)
+        te = V.mean_word_vectors(test, "clean_tokens", w2v, "m", keep)
         mins, maxs = V.fit_min_max(tr, "m")
 
         def scaled(df):

@@ -179,6 +179,27 @@ def test_mean_word_vectors(spark):
                                     "word string, vec array<double>")
     rows = spark.createDataFrame([(1, ["a", "b", "a", "zz"]), (2, ["zz"]), (3, [])],
                                  "k long, t array<string>")
-    got = {r["k"]: r["m"] for r in V.mean_word_vectors(rows, "t", vectors, "m", ["k"]).collect()}
+    got = {r["k"]: r["m"] for r in V.mean_word_vectors_by_join(rows, "t", vectors, "m", ["k"]).collect()}
     assert got[1] == pytest.approx([5 / 3, 2.0, 7 / 3])
     assert got[2] == [0.0, 0.0, 0.0] and got[3] == [0.0, 0.0, 0.0]
+
+
+def test_map_side_mean_equals_join_mean(spark, small_dir):
+    from chirpline.sources.tables import feed, labelled
+
+    docs = V.labelled_documents(labelled(spark, small_dir)).select(
+        T.clean_tokens("text").alias("t"))
+    model = V.fit_word2vec(docs, "t", num_partitions=2)
+    rows = feed(spark, small_dir).select("msg_id", "received_at", T.clean_tokens("text").alias("t"))
+    keep = ["msg_id", "received_at"]
+    fast = V.mean_word_vectors(rows, "t", model, "m", keep).collect()
+    slow = V.mean_word_vectors_by_join(rows, "t", V.word_vectors(model), "m", keep).collect()
+
+    def key(r):
+        return (r["msg_id"], r["received_at"])
+
+    fast.sort(key=key)
+    slow.sort(key=key)
+    assert len(fast) == len(slow) == rows.count()
+    for a, b in zip(fast, slow):
+        assert a["m"] == pytest.approx(b["m"], abs=1e-12)
