@@ -24,6 +24,18 @@ RECOMMENDED_CONF = {
 }
 
 
+def with_recommended_conf(builder: SparkSession.Builder) -> SparkSession.Builder:
+    """Apply ``RECOMMENDED_CONF`` to a session builder.
+
+    The RocksDB state store keeps streaming state (running word counts,
+    deduplication keys, join buffers) off the JVM heap, which matters once
+    the vocabulary or the number of messages in the horizon is large.
+    """
+    for key, value in RECOMMENDED_CONF.items():
+        builder = builder.config(key, value)
+    return builder
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the session names.
 
