@@ -439,7 +439,13 @@ def await_live_job(spark: SparkSession, queries: Sequence[StreamingQuery],
     failed query always stops the rest and its error is raised.
     """
     spark.streams.resetTerminated()
-    spark.streams.awaitAnyTermination()
+    try:
+        spark.streams.awaitAnyTermination()
+    except Exception:
+        for q in queries:
+            if q.isActive:
+                q.stop()
+        raise
     failed = [q for q in queries if not q.isActive and q.exception() is not None]
     if failed or not drain:
         for q in queries:

@@ -206,3 +206,34 @@ def test_stamped_rows_share_a_batch_time(spark, scratch):
     out = spark.read.parquet(f"{scratch}/out")
     assert out.count() == 3
     assert out.select(F.countDistinct("stamped_at")).first()[0] == 1
+
+
+def test_live_job_stops_when_one_query_fails(spark, scratch):
+    import pytest
+
+    src = f"{scratch}/in"
+    add_file(spark, src, feed_rows(FILE_1))
+    healthy = Q.start_parquet_sink(read_feed_stream(spark, src).select("msg_id"),
+                                   f"{scratch}/out", f"{scratch}/ckpt",
+                                   {"processingTime": "1 second"})
+
+    def broken(df, epoch):
+        raise RuntimeError("made-up failure for the test")
+
+    failing = (read_feed_stream(spark, src).writeStream
+               .option("checkpointLocation", f"{scratch}/ckpt2")
+               .foreachBatch(broken).start())
+    with pytest.raises(Exception):
+        Q.await_live_job(spark, [healthy, failing])
+    assert not healthy.isActive and not failing.isActive
+
+
+def test_live_job_ends_when_either_query_ends(spark, scratch):
+    src = f"{scratch}/in"
+    add_file(spark, src, feed_rows(FILE_1))
+    a = Q.start_parquet_sink(read_feed_stream(spark, src).select("msg_id"), f"{scratch}/a",
+                             f"{scratch}/ca", {"processingTime": "1 second"})
+    b = Q.start_parquet_sink(read_feed_stream(spark, src).select("msg_id"), f"{scratch}/b",
+                             f"{scratch}/cb", {"availableNow": True})
+    Q.await_live_job(spark, [a, b])
+    assert not a.isActive and not b.isActive
