@@ -103,14 +103,6 @@ def vocabulary(
     )
 
 
-def collect_vocabulary(vocab: DataFrame) -> list[str]:
-    """The vocabulary terms in index order; fails when no term is eligible."""
-    rows = vocab.orderBy("term_index").select("term").collect()
-    if not rows:
-        raise ValueError("no term occurs in enough documents to form a vocabulary")
-    return [r[0] for r in rows]
-
-
 def count_vectorizer(terms: Sequence[str], tokens: str, features: str) -> CountVectorizerModel:
     """A count-vector transformer over a fixed vocabulary; other words are ignored."""
     return CountVectorizerModel.from_vocabulary(list(terms), inputCol=tokens, outputCol=features)

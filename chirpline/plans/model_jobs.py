@@ -332,11 +332,6 @@ def holdout_naive_bayes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return holdout(_docs(spark, data_dir), "naive_bayes")
 
 
-def holdout_svm(docs: DataFrame) -> DataFrame:
-    """Held-out metrics of the linear SVM on count features."""
-    return holdout(docs, "svm")
-
-
 def hourly_sentiment_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct messages per posting hour and the share naive Bayes scores positive.
 

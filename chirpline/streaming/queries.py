@@ -29,9 +29,10 @@ from chirpline.operators import models as M
 from chirpline.operators import words as W
 from chirpline.sources.csv import WRITE_OPTIONS
 
-# Default trigger of live queries; bounded runs pass {"availableNow": True}.
-LIVE_TRIGGER = {"processingTime": "70 seconds"}
+# Live queries trigger, and the word snapshot is rewritten, every 70 seconds;
+# bounded runs pass {"availableNow": True} instead.
 SNAPSHOT_PERIOD = "70 seconds"
+LIVE_TRIGGER = {"processingTime": SNAPSHOT_PERIOD}
 
 
 def _writer(df: DataFrame, checkpoint: str, trigger: dict | None, name: str | None = None):
