@@ -336,18 +336,12 @@ def hourly_sentiment_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct messages per posting hour and the share naive Bayes scores positive.
 
     A message is a ``msg_id`` with a posting time and clean tokens, taken
-    from its earliest-received row.  Deduplication is an aggregation by
-    ``msg_id`` (rows of one id are identical up to ``received_at``), then
-    only the kept rows are scored.
+    from its earliest-received row.  Rows are scored map-side first, so the
+    deduplication by ``msg_id`` shuffles only ids, times and predictions,
+    never the texts (rows of one id are identical up to ``received_at``).
     """
-    model, _ = fit_model(spark, data_dir, "naive_bayes")
-    rows = feed(spark, data_dir).where(F.col("created_at").isNotNull())
-    rows = T.with_clean_tokens(rows.select("msg_id", "received_at", "created_at", "text"),
-                               "text", nonempty=True).drop("clean_tokens")
-    first = rows.groupBy("msg_id").agg(
-        F.min(F.struct("received_at", "created_at", "text")).alias("r")
-    ).select("msg_id", "r.created_at", "r.text")
-    scored = M.score(model, first, nonempty=False)
+    scored = _first_deliveries_scored(spark, data_dir, ("created_at",),
+                                      F.col("created_at").isNotNull())
     hour = F.timestamp_seconds(F.floor(F.unix_seconds("created_at") / 3600) * 3600)
     return (
         scored.groupBy(hour.alias("hour_start"))
@@ -446,15 +440,22 @@ def audit_hand_labels(audit_rows: DataFrame) -> DataFrame:
     return E.weighted_metrics(audit_rows, "hand", "pred").select("n_rows", "f1")
 
 
-def _first_deliveries_scored(spark: SparkSession, data_dir: str, extra: tuple[str, ...]):
-    """Naive Bayes predictions of each message's earliest-received row with tokens."""
+def _first_deliveries_scored(spark: SparkSession, data_dir: str, extra: tuple[str, ...],
+                             where=None) -> DataFrame:
+    """``msg_id, extra..., predicted`` of each message's earliest-received row with tokens.
+
+    Every row is scored map-side, then one aggregation by ``msg_id`` keeps
+    the earliest-received row; the shuffle carries no text.
+    """
     model, _ = fit_model(spark, data_dir, "naive_bayes")
-    rows = feed(spark, data_dir).select("msg_id", "received_at", *extra, "text")
-    rows = T.with_clean_tokens(rows, "text", nonempty=True).drop("clean_tokens")
-    first = rows.groupBy("msg_id").agg(
-        F.min(F.struct("received_at", *extra, "text")).alias("r")
-    ).select("msg_id", *[f"r.{c}" for c in extra], "r.text")
-    return M.score(model, first, nonempty=False)
+    rows = feed(spark, data_dir)
+    if where is not None:
+        rows = rows.where(where)
+    scored = M.score(model, rows.select("msg_id", "received_at", *extra, "text"))
+    first = scored.groupBy("msg_id").agg(
+        F.min(F.struct("received_at", *extra, "predicted")).alias("r")
+    )
+    return first.select("msg_id", *[f"r.{c}" for c in extra], "r.predicted")
 
 
 def sentiment_by_language_job(spark: SparkSession, data_dir: str) -> DataFrame:
