@@ -44,6 +44,39 @@ def _writer(df: DataFrame, checkpoint: str, trigger: dict | None, name: str | No
     return w
 
 
+def read_changes(spark: SparkSession, path: str, base: str | None = None) -> DataFrame:
+    """The committed changes of a merge-on-read table, with its compacted base.
+
+    ``base`` is a table written by ``compact``; changes of micro-batches it
+    already folded are skipped, so base and newer changes fold to the same
+    result as all changes.
+    """
+    changes = spark.read.parquet(path)
+    if base is None:
+        return changes
+    folded = spark.read.parquet(base)
+    cut = folded.agg(F.max("epoch")).first()[0]
+    newer = changes.where(F.col("epoch") > F.lit(cut)) if cut is not None else changes
+    return folded.unionByName(newer, allowMissingColumns=True)
+
+
+def compact(spark: SparkSession, path: str, fold, base: str) -> None:
+    """Fold every committed change of a merge-on-read table into a new base table.
+
+    ``fold`` is the table's reader (for example ``read_word_counts``); the
+    base keeps the last folded epoch, so readers given ``base`` combine it
+    with the changes written after it.  ``base`` must be a new folder; the
+    change folders are left as they are.
+    """
+    last = spark.read.parquet(path).agg(F.max("epoch")).first()[0]
+    if last is None:
+        return
+    changes = spark.read.parquet(path).where(F.col("epoch") <= F.lit(last))
+    folded = fold(spark, path, changes=changes)
+    folded.withColumn("epoch", F.lit(int(last)).cast("bigint")).write.mode(
+        "errorifexists").parquet(base)
+
+
 def _write_epoch(df: DataFrame, path: str, epoch_id: int) -> None:
     """Write one micro-batch to ``path/epoch=<id>``, replacing a replayed attempt."""
     (
@@ -157,9 +190,11 @@ def start_word_counts(
     )
 
 
-def read_word_counts(spark: SparkSession, path: str) -> DataFrame:
+def read_word_counts(spark: SparkSession, path: str, base: str | None = None,
+                     changes: DataFrame | None = None) -> DataFrame:
     """``word, count`` as of the last committed trigger (counts only grow)."""
-    return spark.read.parquet(path).groupBy("word").agg(F.max("count").alias("count"))
+    rows = changes if changes is not None else read_changes(spark, path, base)
+    return rows.groupBy("word").agg(F.max("count").alias("count"))
 
 
 class RankingPublisher:
@@ -280,11 +315,17 @@ def start_hourly_top_words(
     )
 
 
-def read_hourly_top_words(spark: SparkSession, path: str, k: int = 10) -> DataFrame:
+def read_hourly_counts(spark: SparkSession, path: str, base: str | None = None,
+                       changes: DataFrame | None = None) -> DataFrame:
+    """``window_start, word, count`` as of the last committed trigger."""
+    rows = changes if changes is not None else read_changes(spark, path, base)
+    return rows.groupBy("window_start", "word").agg(F.max("count").alias("count"))
+
+
+def read_hourly_top_words(spark: SparkSession, path: str, k: int = 10,
+                          base: str | None = None) -> DataFrame:
     """``window_start, rank, word, count``: the top ``k`` words of each hour."""
-    counts = spark.read.parquet(path).groupBy("window_start", "word").agg(
-        F.max("count").alias("count")
-    )
+    counts = read_hourly_counts(spark, path, base)
     return W.top_words(counts, k, by=["window_start"]).select(
         "window_start", F.col("rank").cast("int"), "word", "count"
     )
@@ -321,9 +362,11 @@ def start_sentiment_share(
     )
 
 
-def read_sentiment_share(spark: SparkSession, path: str) -> DataFrame:
+def read_sentiment_share(spark: SparkSession, path: str, base: str | None = None,
+                         changes: DataFrame | None = None) -> DataFrame:
     """``window_start, n_messages, n_positive, share_positive`` per window (counts only grow)."""
-    latest = spark.read.parquet(path).groupBy("window_start").agg(
+    rows = changes if changes is not None else read_changes(spark, path, base)
+    latest = rows.groupBy("window_start").agg(
         F.max("n_messages").alias("n_messages"), F.max("n_positive").alias("n_positive")
     )
     return latest.withColumn("share_positive", F.col("n_positive") / F.col("n_messages"))
@@ -369,9 +412,11 @@ def start_upsert_scores(
     )
 
 
-def read_upserted_scores(spark: SparkSession, path: str) -> DataFrame:
+def read_upserted_scores(spark: SparkSession, path: str, base: str | None = None,
+                         changes: DataFrame | None = None) -> DataFrame:
     """The keyed score table: one row per ``msg_id`` with its merged deliveries."""
-    return spark.read.parquet(path).groupBy("msg_id").agg(
+    rows = changes if changes is not None else read_changes(spark, path, base)
+    return rows.groupBy("msg_id").agg(
         F.min("first_received_at").alias("first_received_at"),
         F.max("last_received_at").alias("last_received_at"),
         F.sum("deliveries").cast("bigint").alias("deliveries"),

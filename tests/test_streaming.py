@@ -237,3 +237,23 @@ def test_live_job_ends_when_either_query_ends(spark, scratch):
                              f"{scratch}/cb", {"availableNow": True})
     Q.await_live_job(spark, [a, b])
     assert not a.isActive and not b.isActive
+
+
+def test_compaction_keeps_merge_on_read_results(spark, scratch):
+    model = separable_model(spark)
+    table = f"{scratch}/table"
+    batches = [
+        feed_rows(["love movie", "hate rain"]),
+        [(1, T0 + timedelta(minutes=2), T0, 7, "en", None, "love movie")],
+        [(3, T0 + timedelta(minutes=3), T0, 7, "en", None, "great day"),
+         (1, T0 + timedelta(minutes=4), T0, 7, "en", None, "love movie")],
+    ]
+    for epoch, rows in enumerate(batches[:2]):
+        Q.merge_scores_batch(model, spark.createDataFrame(rows, FEED_SCHEMA), table, epoch)
+    Q.compact(spark, table, Q.read_upserted_scores, f"{scratch}/base")
+    Q.merge_scores_batch(model, spark.createDataFrame(batches[2], FEED_SCHEMA), table, 2)
+    full = sorted(tuple(r) for r in Q.read_upserted_scores(spark, table).collect())
+    based = sorted(tuple(r) for r in Q.read_upserted_scores(spark, table,
+                                                            base=f"{scratch}/base").collect())
+    assert full == based
+    assert {r[0]: r[3] for r in full} == {1: 3, 2: 1, 3: 1}
