@@ -1,0 +1 @@
+"""Cleaning steps as Spark SQL expressions, and stop lists."""

@@ -1,0 +1 @@
+"""Word counts and rankings, features, classifiers, metrics and corpus checks."""

@@ -1,0 +1 @@
+"""Ready jobs over a folder of tables, each returning a DataFrame."""

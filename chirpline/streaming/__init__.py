@@ -1,0 +1 @@
+"""Structured Streaming sources and queries over the message feed."""
