@@ -12,18 +12,20 @@ import os
 import tempfile
 import uuid
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark import SparkFiles
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, DataType, StringType, StructField, StructType
+from pyspark.sql.types import BinaryType, StringType, StructField
 from tokenizers import Tokenizer
 
+from chirpline.llm.columns import slices, with_arrow_columns
 from chirpline.llm.lexicon import Lexicon, compile_lexicon
+from chirpline.llm.storage import saved
 
 #: Longer words are rare, and stay out of the lexicon.
 MAX_WORD_BYTES = 40
@@ -48,23 +50,56 @@ def _worker_lexicon(name: str) -> Lexicon:
 
 
 def _encoded(tokenizer: Tokenizer, words: list[bytes]) -> list[list[int]]:
-    return [x.ids for x in tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)]
+    """The ids of many words, with one normalisation for all and one merge for each different part."""
+    special = [x.content for x in tokenizer.get_added_tokens_decoder().values()]
+    parts: dict[str, list[int]] = {}
+    found: list[list[int]] = []
+    for at in range(0, len(words), 2000):
+        own = [w.decode() for w in words[at : at + 2000]]
+        text = tokenizer.normalizer.normalize_str(" ".join(own)) if tokenizer.normalizer else " ".join(own)
+        plain = text.split(" ")
+        if len(plain) != len(own) or any(x in y for x in special for y in (text, " ".join(own))):
+            found += [x.ids for x in tokenizer.encode_batch_fast(own, add_special_tokens=False)]
+            continue
+        ids: list[list[int]] = [[] for _ in own]
+        word, end = 0, len(plain[0])
+        for part, (start, _) in tokenizer.pre_tokenizer.pre_tokenize_str(text):
+            while start >= end:
+                word += 1
+                end += len(plain[word]) + 1
+            if part not in parts:
+                parts[part] = [x.id for x in tokenizer.model.tokenize(part)]
+            ids[word] += parts[part]
+        found += ids
+    return found
 
 
 def frequent_words(docs: DataFrame, text_col: str, size: int) -> list[bytes]:
-    """The ``size`` most frequent words of all texts, counted in each task before they are shuffled."""
+    """The most frequent words of all texts, ``size`` at most, counted in each task before they are shuffled.
+
+    Words are taken down to a least count, so that only the chosen ones reach
+    the driver.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts: Counter[bytes] = Counter()
-            for text in batch.column(0):
-                counts.update((text.as_py() or b"").split())
-            words = [w for w in counts if len(w) <= MAX_WORD_BYTES]
-            yield pa.record_batch([pa.array(words, pa.binary()), pa.array([counts[w] for w in words], pa.int64())], names=["word", "n"])
+            for start, length in slices(batch.column(0)):
+                counts: Counter[bytes] = Counter()
+                for text in batch.column(0).slice(start, length):
+                    counts.update((text.as_py() or b"").split())
+                words = [w for w in counts if len(w) <= MAX_WORD_BYTES]
+                yield pa.record_batch([pa.array(words, pa.binary()), pa.array([counts[w] for w in words], pa.int64())], names=["word", "n"])
 
     counts = docs.select(F.col(text_col).cast("binary")).mapInArrow(count, "word binary, n long")
-    top = counts.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(size)
-    return [bytes(row.word) for row in top.collect()]
+    counts = saved(counts.groupBy("word").agg(F.sum("n").alias("n")).where("n > 1"))
+    steps = counts.groupBy(F.floor(F.log2("n") * 16).alias("step")).agg(F.count("*").alias("words"), F.min("n").alias("least"))
+    least, total = None, 0
+    for row in sorted(steps.collect(), reverse=True):
+        total += row.words
+        if total > size:
+            break
+        least = row.least
+    return [] if least is None else [bytes(row.word) for row in counts.where(F.col("n") >= least).collect()]
 
 
 def encode_texts(
@@ -96,12 +131,12 @@ def encode_texts(
             found[word] = np.array(ids, dtype="<u4").tobytes()
         return found
 
-    def encode(texts: pa.Array) -> pa.Array:
+    def encode(texts: pa.Array) -> list[pa.Array]:
         split = [(x.as_py() or b"").split() for x in texts]
         ids = ids_of(list(set().union(*split)))
-        return pa.array([b"".join(map(ids.__getitem__, own)) for own in split], pa.binary())
+        return [pa.array([b"".join(map(ids.__getitem__, own)) for own in split], pa.binary())]
 
-    return _with_column(docs, F.col(text_col).cast("binary"), tokens_col, BinaryType(), encode)
+    return with_arrow_columns(docs, F.col(text_col).cast("binary"), [StructField(tokens_col, BinaryType())], encode)
 
 
 def decode_tokens(docs: DataFrame, tokenizer_path: str, tokens_col: str = "tokens", text_col: str = "decoded") -> DataFrame:
@@ -112,46 +147,17 @@ def decode_tokens(docs: DataFrame, tokenizer_path: str, tokens_col: str = "token
     with open(tokenizer_path, encoding="utf-8") as file:
         definition = file.read()
 
-    def decode(tokens: pa.Array) -> pa.Array:
+    def decode(tokens: pa.Array) -> list[pa.Array]:
         tokenizer = _worker_tokenizer(definition)
         rows = (np.frombuffer(x.as_py() or b"", dtype="<u4").tolist() for x in tokens)
         if tokenizer.decoder is not None:
-            return pa.array([tokenizer.decode(ids, skip_special_tokens=False) for ids in rows], pa.string())
+            return [pa.array([tokenizer.decode(ids, skip_special_tokens=False) for ids in rows], pa.string())]
         names = _token_names(definition)
-        return pa.array([" ".join(map(names.__getitem__, ids)) for ids in rows], pa.string())
+        return [pa.array([" ".join(map(names.__getitem__, ids)) for ids in rows], pa.string())]
 
-    return _with_column(docs, F.col(tokens_col), text_col, StringType(), decode)
+    return with_arrow_columns(docs, F.col(tokens_col), [StructField(text_col, StringType())], decode)
 
 
 @lru_cache(maxsize=2)
 def _token_names(definition: str) -> dict[int, str]:
     return {i: name for name, i in _worker_tokenizer(definition).get_vocab(with_added_tokens=True).items()}
-
-
-def _with_column(docs: DataFrame, source: Column, name: str, kind: DataType, function: Callable[[pa.Array], pa.Array]) -> DataFrame:
-    """Apply a function of Arrow arrays to a column, a few megabytes at a time."""
-
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values = batch.column(batch.num_columns - 1)
-            for at in _slices(values):
-                part = batch.slice(*at)
-                yield pa.record_batch([*part.columns[:-1], function(part.column(part.num_columns - 1))], names=[*batch.schema.names[:-1], name])
-
-    kept = [field for field in docs.schema if field.name != name]
-    plain = docs.select(*(F.col(f"`{field.name}`") for field in kept), source.alias(max(docs.columns, key=len) + "_"))
-    schema = StructType([*kept, StructField(name, kind)])
-    return plain.mapInArrow(apply, schema)
-
-
-def _slices(values: pa.Array, most: int = 8 << 20) -> Iterator[tuple[int, int]]:
-    """Offsets and lengths of runs of rows that hold up to ``most`` bytes, or one row."""
-    start = size = 0
-    for i, value in enumerate(values):
-        length = value.as_buffer().size if value.is_valid else 0
-        if i > start and size + length > most:
-            yield start, i - start
-            start, size = i, 0
-        size += length
-    if len(values):
-        yield start, len(values) - start
