@@ -34,6 +34,9 @@ from chirpline.llm.storage import saved
 #: or that all of it occurs earlier.
 _UNKNOWN, _OPEN, _REPEATED = 0, 1, 2
 
+#: Stretches that a task sorts at once before the shuffle.
+_BATCH_ROWS = 1 << 18
+
 _STRETCH = "rank long, whole long, doc long, span long"
 _FOUND = pa.schema([("doc", pa.int64()), ("start", pa.int32()), ("stop", pa.int32()), ("repeated", pa.bool_())])
 
@@ -111,7 +114,7 @@ def _ranked(texts: DataFrame, prefix: int, length: int) -> DataFrame:
                 for ranks, wholes, spans in _stretches(_unpack(data), first.as_py(), prefix, length):
                     parts.append((ranks, wholes, np.full(len(ranks), doc.as_py()), spans))
                     size += len(ranks)
-                    if size > 1 << 20:
+                    if size > _BATCH_ROWS:
                         yield _batch(parts)
                         parts, size = [], 0
             if parts:
@@ -158,7 +161,7 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = (repeated | open_) & ~waits & ~again
         yield _found(rows[:, out], repeated[out])
         waiting = rows[:, at[-1:]].copy()
-        if repeated[at[-1]]:  # told already; it stays to be compared with what follows
+        if repeated[at[-1]]:  # told already, and alone with its kind
             waiting = np.zeros((4, 0), dtype=np.int64)
     if waiting.shape[1] and waiting[3, 0] & _OPEN:
         yield _found(waiting, np.array([False]))
@@ -258,7 +261,7 @@ def without_repeats(
     ``docs`` play no part.
     """
     docs = docs.select(F.col(doc_col).cast("long").alias("doc"), F.col(text_col).cast("binary").alias("text"))
-    texts = _packed(docs).withColumn("first", F.lit(0))
+    texts = saved(_packed(docs)).withColumn("first", F.lit(0))
     rest, found = texts.where("doc is not null"), []
     for prefix in (max(1, length // 4), max(1, length * 7 // 8), length):
         places = _round(rest, prefix, length)
