@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 
-def slices(values: pa.Array, most: int = 8 << 20) -> Iterator[tuple[int, int]]:
+def slices(values: pa.Array, most: int = 4 << 20) -> Iterator[tuple[int, int]]:
     """Offsets and lengths of runs of rows that hold up to ``most`` bytes, or one row."""
     start = size = 0
     for i, value in enumerate(values):
