@@ -21,9 +21,8 @@ STOP_ENTRY_SEPARATOR = r"[^A-Za-z0-9_]+"
 # drops them.  "no" is shorter than a clean token, so it is not listed.
 NEGATIONS = ("not", "nor")
 
-# A custom stop list up to this size is inlined into the cleaning expression
-# as a hash-set lookup; larger lists are joined instead of being shipped to
-# every task (see ``remove_listed_words``).
+# A custom stop list is inlined into the cleaning expression as a hash-set
+# lookup, so it must not be larger than this.
 MAX_INLINE_STOP_WORDS = 100_000
 
 
@@ -77,8 +76,5 @@ def collect_stop_words(words: DataFrame, word: str = "word") -> list[str]:
     """Bring a parsed stop list to the driver, after checking its size."""
     top = words.select(word).limit(MAX_INLINE_STOP_WORDS + 1).collect()
     if len(top) > MAX_INLINE_STOP_WORDS:
-        raise ValueError(
-            f"stop list has more than {MAX_INLINE_STOP_WORDS} words; "
-            "remove them with a join (remove_listed_words) instead"
-        )
+        raise ValueError(f"stop list has more than {MAX_INLINE_STOP_WORDS} words")
     return sorted(r[0] for r in top)

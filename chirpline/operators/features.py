@@ -49,10 +49,6 @@ W2V_ITERATIONS = 1
 W2V_STEP = 0.025
 SEED = 42
 
-# Word vectors are broadcast to the tasks only up to this many words;
-# larger vocabularies are joined with a shuffle instead.
-MAX_BROADCAST_WORDS = 2_000_000
-
 SPARSE_SCHEMA = StructType(
     [
         StructField("type", IntegerType()),
@@ -208,46 +204,6 @@ def word_vectors(model: Word2VecModel) -> DataFrame:
 
 
 def mean_word_vectors(
-    df: DataFrame,
-    tokens: str,
-    model: Word2VecModel,
-    out: str,
-    keep: Sequence[str],
-    dim: int = W2V_DIM,
-) -> DataFrame:
-    """``keep..., out``: the mean vector of each row's tokens that have a vector.
-
-    Repeats count; a row with no such token gets zeros.  Up to
-    ``MAX_BROADCAST_WORDS`` words this runs map-side with no shuffle:
-    Spark's Word2Vec transformer gives the sum of the known tokens' vectors
-    divided by the number of all tokens, a count vectorizer over the same
-    words gives the number of known tokens, and their ratio rescales the
-    first into the mean.  Larger vocabularies use the join form
-    (``mean_word_vectors_by_join``).
-    """
-    vectors = word_vectors(model)
-    n_words = model.getVectors().count()
-    if n_words > MAX_BROADCAST_WORDS:
-        return mean_word_vectors_by_join(df, tokens, vectors, out, keep, dim)
-    words = [r["word"] for r in model.getVectors().select("word").collect()]
-    known = CountVectorizerModel.from_vocabulary(words, inputCol=tokens, outputCol="_known")
-    summed = model.copy().setInputCol(tokens).setOutputCol("_sum").transform(
-        df.select(*keep, tokens)
-    )
-    counted = known.transform(summed)
-    parsed = F.from_json(F.to_json(F.struct(F.col("_known").alias("v"))),
-                         StructType([StructField("v", SPARSE_SCHEMA)]))
-    n_known = F.aggregate(parsed["v"]["values"], F.lit(0.0), lambda a, x: a + x)
-    n_all = F.size(tokens).cast("double")
-    zero = F.array(*[F.lit(0.0) for _ in range(dim)])
-    mean = F.when(
-        n_known > 0,
-        F.transform(vector_to_array("_sum"), lambda x: x * n_all / n_known),
-    ).otherwise(zero)
-    return counted.select(*keep, mean.alias(out))
-
-
-def mean_word_vectors_by_join(
     df: DataFrame,
     tokens: str,
     vectors: DataFrame,
@@ -257,20 +213,16 @@ def mean_word_vectors_by_join(
 ) -> DataFrame:
     """``keep..., out``: the mean vector of each row's tokens that have a vector.
 
-    The join form, for vocabularies too large to ship to every task: tokens
-    are exploded with their position, joined to ``vectors`` (word, vec) and
-    summed back per row in token order, so rows with equal tokens get
+    Tokens are exploded with their position, joined to ``vectors`` (word, vec)
+    and summed back per row in token order, so rows with equal tokens get
     exactly equal features.  Repeats count; a row with no such token gets
-    zeros.  The word vectors are broadcast when their count is below
-    ``MAX_BROADCAST_WORDS`` and shuffled otherwise.
+    zeros.
     """
-    n_words = vectors.count()
-    vec_side = F.broadcast(vectors) if n_words <= MAX_BROADCAST_WORDS else vectors
     rows = df.select(*keep, F.col(tokens).alias("_t")).withColumn(
         "_rid", F.monotonically_increasing_id()
     )
     exploded = rows.select("_rid", *keep, F.posexplode_outer("_t").alias("_pos", "word"))
-    joined = exploded.join(vec_side, on="word", how="left")
+    joined = exploded.join(vectors, on="word", how="left")
     zero = F.array(*[F.lit(0.0) for _ in range(dim)])
     grouped = joined.groupBy("_rid", *keep).agg(
         F.array_sort(

@@ -2,8 +2,7 @@
 
 A fitted text model is one ``PipelineModel``: a ``SQLTransformer`` that cleans
 the raw text, a count vectorizer over a fixed vocabulary and a classifier.
-Loading it needs no custom class, and callers score raw text without
-repeating the cleaning.
+Loading it needs no custom class, and callers score raw text directly.
 """
 
 from __future__ import annotations

@@ -116,28 +116,3 @@ def approx_distinct_words(
         .groupBy(*by)
         .agg(F.hll_sketch_estimate(F.hll_sketch_agg(word, lg_config_k)).alias("est"))
     )
-
-
-def remove_listed_words(
-    df: DataFrame, tokens: str, words: DataFrame, keep: Sequence[str], word: str = "word",
-    out: str = "tokens",
-) -> DataFrame:
-    """Drop tokens found in a word table of any size, with a join.
-
-    For lists too large to inline into the expression: tokens are exploded
-    with their position, left-joined to the list (case-insensitive), and the
-    survivors are gathered back per input row in their original order.  Every
-    input row is kept, with an empty array when all its tokens are removed.
-    """
-    listed = words.select(F.lower(F.col(word)).alias("_w")).distinct().withColumn(
-        "_stop", F.lit(True)
-    )
-    rows = df.select(*keep, F.col(tokens).alias("_t")).withColumn(
-        "_rid", F.monotonically_increasing_id()
-    )
-    exploded = rows.select("_rid", *keep, F.posexplode_outer("_t").alias("_pos", "_tok"))
-    joined = exploded.join(listed, F.lower(F.col("_tok")) == F.col("_w"), "left")
-    kept = F.when(F.col("_tok").isNotNull() & F.col("_stop").isNull(),
-                  F.struct("_pos", "_tok"))
-    gathered = joined.groupBy("_rid", *keep).agg(F.array_sort(F.collect_list(kept)).alias("_k"))
-    return gathered.select(*keep, F.transform("_k", lambda s: s["_tok"]).alias(out))

@@ -93,16 +93,16 @@ def _fit_w2v(spark: SparkSession, data_dir: str):
 def word2vec_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean 3-dimensional word vector of each feed message."""
     model, _ = _fit_w2v(spark, data_dir)
-    return V.mean_word_vectors(_feed_tokens(spark, data_dir), "clean_tokens", model,
+    return V.mean_word_vectors(_feed_tokens(spark, data_dir), "clean_tokens", V.word_vectors(model),
                                "features", KEY)
 
 
 def word2vec_scaled_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word2Vec message vectors min-max scaled (bounds from the corpus) and clamped."""
     model, docs = _fit_w2v(spark, data_dir)
-    doc_means = V.mean_word_vectors(docs, "clean_tokens", model, "features", ["class"])
+    doc_means = V.mean_word_vectors(docs, "clean_tokens", V.word_vectors(model), "features", ["class"])
     mins, maxs = V.fit_min_max(doc_means, "features")
-    feed_means = V.mean_word_vectors(_feed_tokens(spark, data_dir), "clean_tokens", model,
+    feed_means = V.mean_word_vectors(_feed_tokens(spark, data_dir), "clean_tokens", V.word_vectors(model),
                                      "features", KEY)
     return feed_means.select(
         *KEY, V.min_max_scaled(F.col("features"), mins, maxs, clamp=True).alias("features")
@@ -370,8 +370,8 @@ def _featurize(kind: str, train: DataFrame, test: DataFrame):
     if kind == "word2vec":
         w2v = V.fit_word2vec(train, "clean_tokens")
         keep = ["_row", "class"]
-        tr = V.mean_word_vectors(train, "clean_tokens", w2v, "m", keep)
-        te = V.mean_word_vectors(test, "clean_tokens", w2v, "m", keep)
+        tr = V.mean_word_vectors(train, "clean_tokens", V.word_vectors(w2v), "m", keep)
+        te = V.mean_word_vectors(test, "clean_tokens", V.word_vectors(w2v), "m", keep)
         mins, maxs = V.fit_min_max(tr, "m")
 
         def scaled(df):

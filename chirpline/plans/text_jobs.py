@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from chirpline.functions import duckdb_text as D
 from chirpline.functions import text as T
 from chirpline.functions.stopwords import (
-    MAX_INLINE_STOP_WORDS,
     NEGATIONS,
     collect_stop_words,
     parse_stop_list,
@@ -89,16 +88,11 @@ def custom_stop_list_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def remove_custom_stop_words_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean tokens with the custom stop list in place of the English one.
 
-    A stop list up to ``MAX_INLINE_STOP_WORDS`` words is inlined into the
-    cleaning expression as a hash-set lookup; a larger one is joined.
+    The list is inlined into the cleaning expression as a hash-set lookup.
     """
-    listed = parse_stop_list(stop_list(spark, data_dir))
-    rows = feed(spark, data_dir)
-    if listed.limit(MAX_INLINE_STOP_WORDS + 1).count() <= MAX_INLINE_STOP_WORDS:
-        words = collect_stop_words(listed)
-        return rows.select(*KEY, T.clean_tokens("text", words).alias("tokens"))
-    runs = rows.select(*KEY, T.clean_tokens("text", stop_words=()).alias("t"))
-    return W.remove_listed_words(runs, "t", listed, keep=KEY)
+    words = collect_stop_words(parse_stop_list(stop_list(spark, data_dir)))
+    tokens = T.clean_tokens("text", words)
+    return feed(spark, data_dir).select(*KEY, tokens.alias("tokens"))
 
 
 def clean_tokens_whole_urls_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,9 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 # With the default marker ("") both would read as null.
 NULL_MARKER = "\u0000"
 
+# Only a line feed ends a record, so that carriage returns in a text stay.
 READ_OPTIONS = {
+    "lineSep": "\n",
     "nullValue": NULL_MARKER,
     "quote": '"',
     "escape": '"',
@@ -34,6 +36,7 @@ READ_OPTIONS = {
 }
 
 WRITE_OPTIONS = {
+    "lineSep": "\n",
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",

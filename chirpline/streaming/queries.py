@@ -16,6 +16,7 @@ micro-batch; the full table is only touched when it is read.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -197,6 +198,9 @@ def read_word_counts(spark: SparkSession, path: str, base: str | None = None,
     return rows.groupBy("word").agg(F.max("count").alias("count"))
 
 
+RANKING_LOG_SCHEMA = "rank int, word string, count bigint, epoch bigint"
+
+
 class RankingPublisher:
     """Keeps the running top ``k`` from the words each trigger updated.
 
@@ -223,7 +227,7 @@ class RankingPublisher:
         if self.last is not None and self.last[0] < epoch_id:
             return self.last[1]
         try:
-            log = self.spark.read.parquet(self.log_path).where(F.col("epoch") < epoch_id)
+            log = self.spark.read.schema(RANKING_LOG_SCHEMA).parquet(self.log_path).where(F.col("epoch") < epoch_id)
         except AnalysisException as exc:
             if exc.getCondition() == "PATH_NOT_FOUND":
                 return []
@@ -484,14 +488,8 @@ def await_live_job(spark: SparkSession, queries: Sequence[StreamingQuery],
     that ends without error lets the others finish their input first.  A
     failed query always stops the rest and its error is raised.
     """
-    spark.streams.resetTerminated()
-    try:
-        spark.streams.awaitAnyTermination()
-    except Exception:
-        for q in queries:
-            if q.isActive:
-                q.stop()
-        raise
+    while all(q.isActive for q in queries):
+        time.sleep(0.2)
     failed = [q for q in queries if not q.isActive and q.exception() is not None]
     if failed or not drain:
         for q in queries:
@@ -502,4 +500,3 @@ def await_live_job(spark: SparkSession, queries: Sequence[StreamingQuery],
         return
     for q in queries:
         q.awaitTermination()
-    spark.streams.resetTerminated()

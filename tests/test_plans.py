@@ -44,8 +44,3 @@ def test_scoring_cleans_once_without_a_shuffle(spark, sf_dir):
     plan = plan_of(M.score(model, feed(spark, sf_dir).select("msg_id", "text")))
     assert plan.count("regexp_extract_all") == 1
     assert "hashpartitioning" not in plan
-
-
-def test_word2vec_means_need_no_shuffle(spark, small_dir):
-    plan = plan_of(MJ.word2vec_features_job(spark, small_dir))
-    assert "hashpartitioning" not in plan

@@ -257,3 +257,29 @@ def test_compaction_keeps_merge_on_read_results(spark, scratch):
                                                             base=f"{scratch}/base").collect())
     assert full == based
     assert {r[0]: r[3] for r in full} == {1: 3, 2: 1, 3: 1}
+
+
+def test_carriage_returns_survive_headerless_csv(spark, scratch):
+    from chirpline.sources.csv import read_csv, write_csv
+
+    texts = ["tail\r", "a\rb", "pair\r\nof\nlines", "\r", "plain, \"quoted\""]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id long, text string").coalesce(1)
+    for header in (False, True):
+        write_csv(rows, f"{scratch}/{header}", header=header)
+        back = read_csv(spark, f"{scratch}/{header}", rows.schema, header=header)
+        assert [r.text for r in back.orderBy("id").collect()] == texts
+
+
+def test_live_job_watches_only_its_own_queries(spark):
+    def stream(name):
+        rates = spark.readStream.format("rate").load()
+        return rates.writeStream.format("memory").queryName(name).start()
+
+    ended, running, other = stream("ended"), stream("running"), stream("other")
+    try:
+        ended.stop()
+        Q.await_live_job(spark, [ended, running])
+        assert not running.isActive and other.isActive
+    finally:
+        for query in (ended, running, other):
+            query.stop()

@@ -154,20 +154,3 @@ def test_cleaning_ignores_partitioning(spark, sf_dir):
         return (r[0], r[1], tuple(r[2]))
 
     assert sorted(map(key, a.collect())) == sorted(map(key, b.collect()))
-
-
-def test_join_removal_equals_inlined_removal(spark, sf_dir):
-    from chirpline.operators.words import remove_listed_words
-    from chirpline.sources.tables import feed, stop_list
-
-    listed = parse_stop_list(stop_list(spark, sf_dir))
-    words = collect_stop_words(listed)
-    rows = feed(spark, sf_dir)
-    inline = rows.select("msg_id", "received_at", T.clean_tokens("text", words).alias("tokens"))
-    runs = rows.select("msg_id", "received_at", T.clean_tokens("text", stop_words=()).alias("t"))
-    joined = remove_listed_words(runs, "t", listed, keep=["msg_id", "received_at"])
-
-    def key(r):
-        return (r["msg_id"], r["received_at"], tuple(r["tokens"]))
-
-    assert sorted(map(key, inline.collect())) == sorted(map(key, joined.collect()))
