@@ -26,10 +26,14 @@ from chirpline.functions.stopwords import default_stop_words
 # Link prefix at offset 0 (case-sensitive): "http://www.", "https://www.",
 # "http://", "https://" or "www.".
 LINK_PREFIX_PATTERN = r"^(http[s]?://www\.|http[s]?://|www\.)"
-# One or more "@", then the shortest run of characters that ends at a word
-# boundary.  On JDK 17 a word character is a letter or digit of any script or
-# "_", and "." does not cross line breaks.
-MENTION_PATTERN = r"[@]+.+?\b"
+# One or more "@", then everything up to the next word boundary on the line: a
+# word, or the characters before one.  Word characters are letters and digits
+# of any script, with their marks, and "_"; they are spelled out because the
+# meaning of "\b" differs between Java versions.
+MENTION_PATTERN = (
+    r"@+(?:[\p{L}\p{Nd}_][\p{L}\p{Nd}\p{Mn}_]*"
+    r"|[^\p{L}\p{Nd}_\n\r\x{85}\x{2028}\x{2029}]+(?=[\p{L}\p{Nd}_]))"
+)
 # "#" and everything up to the next whitespace character.
 HASHTAG_PATTERN = r"#([^\s]*)"
 # Any character that is not an ASCII letter or a space.

@@ -23,7 +23,6 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    ArrayType,
     DoubleType,
     IntegerType,
     LongType,
@@ -49,15 +48,6 @@ W2V_ITERATIONS = 1
 W2V_STEP = 0.025
 SEED = 42
 
-SPARSE_SCHEMA = StructType(
-    [
-        StructField("type", IntegerType()),
-        StructField("size", IntegerType()),
-        StructField("indices", ArrayType(IntegerType())),
-        StructField("values", ArrayType(DoubleType())),
-    ]
-)
-
 VOCAB_SCHEMA = StructType(
     [
         StructField("term", StringType()),
@@ -127,17 +117,11 @@ def sparse_entries(
 ) -> DataFrame:
     """One row per stored entry of a sparse vector column: ``keep..., index, value``.
 
-    The vector is read through its JSON form, so the work is proportional to
-    the stored entries, not to the vector size.
+    The work is proportional to the stored entries, not to the vector size.
     """
-    parsed = F.from_json(F.to_json(F.struct(F.col(vector).alias("v"))), StructType(
-        [StructField("v", SPARSE_SCHEMA)]
-    ))
-    return (
-        df.select(*keep, parsed.alias("p"))
-        .select(*keep, F.explode(F.arrays_zip("p.v.indices", "p.v.values")).alias("e"))
-        .select(*keep, F.col("e.indices").alias(index), F.col("e.values").alias(value))
-    )
+    stored = F.unwrap_udt(F.col(vector))
+    entries = F.arrays_zip(stored["indices"].alias("i"), stored["values"].alias("x"))
+    return df.select(*keep, F.inline(entries).alias(index, value))
 
 
 # ---------------------------------------------------------------------------

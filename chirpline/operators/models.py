@@ -7,6 +7,8 @@ Loading it needs no custom class, and callers score raw text directly.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (
@@ -54,19 +56,20 @@ def make_classifier(kind: str, label: str = "class", features: str = "features",
     raise ValueError(f"unknown classifier {kind!r}; pick one of {CLASSIFIERS}")
 
 
-def check_binary_labels(docs: DataFrame, label: str = "class") -> None:
-    """Fail unless both classes 0.0 and 1.0 are present and no other value is."""
+def check_binary_labels(docs: DataFrame, label: str = "class", both: bool = True) -> None:
+    """Fail if a label is not 0.0 or 1.0 or, with ``both``, if one of them is missing."""
     seen = {r[0] for r in docs.select(label).distinct().limit(3).collect()}
     if seen - {0.0, 1.0}:
         raise ValueError(f"labels must be 0.0 or 1.0, found {sorted(seen)}")
-    if seen != {0.0, 1.0}:
+    if both and seen != {0.0, 1.0}:
         raise ValueError(f"both classes 0.0 and 1.0 are needed to fit, found {sorted(seen)}")
 
 
-def cleaning_stage(text: str = "text", tokens: str = "clean_tokens") -> SQLTransformer:
+def cleaning_stage(text: str = "text", tokens: str = "clean_tokens",
+                   keep_words: Sequence[str] = ()) -> SQLTransformer:
     """The cleaning step as a stock, saveable pipeline stage."""
     return SQLTransformer(
-        statement=f"SELECT *, {clean_tokens_sql(text)} AS {tokens} FROM __THIS__"
+        statement=f"SELECT *, {clean_tokens_sql(text, keep_words=keep_words)} AS {tokens} FROM __THIS__"
     )
 
 
@@ -78,6 +81,8 @@ def fit_text_model(
     tokens: str = "clean_tokens",
     features: str = "features",
     prediction: str = "predicted",
+    both_classes: bool = True,
+    keep_words: Sequence[str] = (),
 ) -> tuple[PipelineModel, DataFrame]:
     """Fit cleaning, count features and a classifier on labelled raw text.
 
@@ -86,21 +91,26 @@ def fit_text_model(
     vocabulary table.  The cleaned rows are persisted while the vocabulary is
     chosen and the featurised rows while the iterative solver runs, so the
     text is cleaned once; both are released afterwards.
+
+    A corpus with a single class is refused unless ``both_classes`` is false;
+    such a model is of use for its parameters only, since a classifier numbers
+    the classes it has seen from 0.  ``keep_words`` are exempt from the stop
+    words.
     """
-    clean = cleaning_stage(text, tokens)
+    clean = cleaning_stage(text, tokens, keep_words)
     cleaned = clean.transform(docs.select(text, label)).select(label, tokens)
     cleaned.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         vectorizer, vocab = fit_count_vectorizer(cleaned, tokens, features)
+        check_binary_labels(cleaned, label, both_classes)
         train = vectorizer.transform(cleaned).select(label, features)
         train.persist(StorageLevel.MEMORY_AND_DISK)
-        check_binary_labels(train, label)
+        try:
+            model = make_classifier(classifier, label, features, prediction).fit(train)
+        finally:
+            train.unpersist()
     finally:
         cleaned.unpersist()
-    try:
-        model = make_classifier(classifier, label, features, prediction).fit(train)
-    finally:
-        train.unpersist()
     return PipelineModel(stages=[clean, vectorizer, model]), vocab
 
 

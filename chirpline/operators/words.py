@@ -16,9 +16,13 @@ from pyspark.sql import functions as F
 
 
 def explode_words(
-    df: DataFrame, tokens: str, keep: Sequence[str] = (), word: str = "word"
+    df: DataFrame, tokens: str | Column, keep: Sequence[str] = (), word: str = "word"
 ) -> DataFrame:
-    """One row per token occurrence: ``keep`` columns, ``position``, ``word``."""
+    """One row per token occurrence: ``keep`` columns, ``position``, ``word``.
+
+    Pass computed tokens as an expression: exploding a computed column makes
+    Catalyst repeat the computation in a filter for non-empty arrays.
+    """
     return df.select(*keep, F.posexplode(tokens).alias("position", word))
 
 
@@ -82,7 +86,7 @@ def top_words(
 
 
 def approx_word_counts(
-    df: DataFrame, tokens: str, k: int = 10, max_items: int = 20_000, word: str = "word"
+    df: DataFrame, tokens: str | Column, k: int = 10, max_items: int = 20_000, word: str = "word"
 ) -> DataFrame:
     """Estimated top ``k`` words with a bounded-memory frequent-items sketch.
 
@@ -101,7 +105,7 @@ def approx_word_counts(
 
 
 def approx_distinct_words(
-    df: DataFrame, tokens: str, by: Sequence[str], lg_config_k: int = 12,
+    df: DataFrame, tokens: str | Column, by: Sequence[str], lg_config_k: int = 12,
     word: str = "word",
 ) -> DataFrame:
     """Estimated distinct words per group with HyperLogLog sketches.

@@ -8,6 +8,7 @@ by the vocabulary or bucket count, never by the number of rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta, timezone
 
 from pyspark import StorageLevel
@@ -48,9 +49,7 @@ def _feed_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vocabulary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count-feature vocabulary of the labelled corpus."""
-    vocab = V.vocabulary(_doc_tokens(_docs(spark, data_dir)), "clean_tokens")
-    if vocab.isEmpty():
-        raise ValueError("no term occurs in enough documents to form a vocabulary")
+    _, vocab = V.fit_count_vectorizer(_doc_tokens(_docs(spark, data_dir)), "clean_tokens")
     return vocab
 
 
@@ -169,14 +168,16 @@ def train_logistic_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_naive_bayes_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-class log priors and per-term log likelihoods of naive Bayes."""
-    model, vocab = fit_model(spark, data_dir, "naive_bayes")
+    """Log priors and per-term log likelihoods of naive Bayes, for each class present."""
+    docs = _docs(spark, data_dir)
+    model, vocab = M.fit_text_model(docs, "naive_bayes", both_classes=False)
+    classes = sorted(r["class"] for r in docs.select("class").distinct().collect())
     nb = M.classifier_of(model)
     pi = nb.pi.toArray()
     theta = nb.theta.toArray()
     rows = [
-        (float(c), i, float(pi[c]), float(theta[c][i]))
-        for c in range(theta.shape[0])
+        (label, i, float(pi[c]), float(theta[c][i]))
+        for c, label in enumerate(classes)
         for i in range(theta.shape[1])
     ]
     vals = spark.createDataFrame(rows, "class double, term_index int, log_prior double, "
@@ -264,7 +265,8 @@ def export_day_for_labelling_job(
         F.col("predicted").alias("pred"),
         F.lit(None).cast("double").alias("hand"),
     )
-    scored.persist(StorageLevel.MEMORY_AND_DISK)
+    scored.write.parquet(f"{work}/scored")
+    scored = spark.read.parquet(f"{work}/scored")
     write_csv(scored.select("text", "pred", "hand"), out_path or f"{work}/export")
     return scored
 
@@ -297,23 +299,31 @@ def train_test_split_job(spark: SparkSession, data_dir: str, seed: int = C.SEED)
 
 
 def validate_labelled_corpus_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rejected corpus rows (null or invalid class), written to a quarantine table."""
-    _, rejected = C.validate_labels(labelled(spark, data_dir))
-    path = new_work_dir(spark, "quarantine")
-    rejected.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    """Rejected corpus rows (null or invalid class), from the quarantine table."""
+    _, rejected = validated_corpus(labelled(spark, data_dir), new_work_dir(spark, "validated"))
+    return rejected
+
+
+def validated_corpus(corpus: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Write a corpus as two tables below ``path``: ``accepted`` rows, unchanged, for
+    training, and rejected rows with their reason in ``quarantine``.  Returns both."""
+    spark = corpus.sparkSession
+    accepted, rejected = C.validate_labels(corpus)
+    accepted.write.mode("errorifexists").parquet(f"{path}/accepted")
+    rejected.write.mode("errorifexists").parquet(f"{path}/quarantine")
+    return spark.read.parquet(f"{path}/accepted"), spark.read.parquet(f"{path}/quarantine")
 
 
 def holdout(
     docs: DataFrame, classifier: str, id_col: str = "id", seed: int = C.SEED,
-    token_filter: bool = False,
+    token_filter: bool = False, keep_words: Sequence[str] = (),
 ) -> DataFrame:
     """Split by id, fit vocabulary and classifier on training rows, score the test rows.
 
     Returns one row: ``n_train, n_test, f1, weighted_precision, weighted_recall``.
     """
     train, test = C.train_test(docs, id_col, seed)
-    model, _ = M.fit_text_model(train, classifier)
+    model, _ = M.fit_text_model(train, classifier, keep_words=keep_words)
     scored = M.score(model, test.select("class", "text"), nonempty=token_filter)
     metrics = E.weighted_metrics(scored, "class", "predicted")
     sides = docs.agg(
@@ -340,7 +350,7 @@ def hourly_sentiment_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
     deduplication by ``msg_id`` shuffles only ids, times and predictions,
     never the texts (rows of one id are identical up to ``received_at``).
     """
-    scored = _first_deliveries_scored(spark, data_dir, ("created_at",),
+    scored = first_deliveries_scored(spark, data_dir, ("created_at",),
                                       F.col("created_at").isNotNull())
     hour = F.timestamp_seconds(F.floor(F.unix_seconds("created_at") / 3600) * 3600)
     return (
@@ -401,6 +411,7 @@ def compare_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
         for vkind in VECTORIZERS:
             tr, te = _featurize(vkind, train, test)
             tr = tr.select("class", "features").persist(StorageLevel.MEMORY_AND_DISK)
+            te = te.select("class", "features").persist(StorageLevel.MEMORY_AND_DISK)
             try:
                 M.check_binary_labels(tr)
                 for ckind in M.CLASSIFIERS:
@@ -410,6 +421,7 @@ def compare_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
                                     m["weighted_recall"]))
             finally:
                 tr.unpersist()
+                te.unpersist()
     finally:
         toks.unpersist()
     table = spark.createDataFrame(
@@ -440,7 +452,7 @@ def audit_hand_labels(audit_rows: DataFrame) -> DataFrame:
     return E.weighted_metrics(audit_rows, "hand", "pred").select("n_rows", "f1")
 
 
-def _first_deliveries_scored(spark: SparkSession, data_dir: str, extra: tuple[str, ...],
+def first_deliveries_scored(spark: SparkSession, data_dir: str, extra: tuple[str, ...],
                              where=None) -> DataFrame:
     """``msg_id, extra..., predicted`` of each message's earliest-received row with tokens.
 
@@ -465,7 +477,7 @@ def sentiment_by_language_job(spark: SparkSession, data_dir: str) -> DataFrame:
     other languages.  A message counts once, from its earliest-received row
     with clean tokens; a null language is its own group.
     """
-    scored = _first_deliveries_scored(spark, data_dir, ("lang",))
+    scored = first_deliveries_scored(spark, data_dir, ("lang",))
     return (
         scored.groupBy("lang")
         .agg(
@@ -498,10 +510,10 @@ def top_words_by_predicted_class_job(spark: SparkSession, data_dir: str, k: int
 _SPLIT_BUCKET = "(CAST(('0x' || substr(md5('42:' || CAST(id AS VARCHAR)), 1, 8)) AS BIGINT) % 100)"
 
 
-def _docs_sql(where: str = "") -> str:
+def _docs_sql(where: str = "", keep_words: Sequence[str] = ()) -> str:
     extra = f" AND {where}" if where else ""
     return (
-        f"SELECT row_number() OVER () AS rid, id, class, {D.clean_tokens('text')} AS t "
+        f"SELECT row_number() OVER () AS rid, id, class, {D.clean_tokens('text', keep_words=keep_words)} AS t "
         f"FROM labelled_tweets WHERE class IN (0.0, 1.0){extra}"
     )
 
@@ -555,7 +567,7 @@ FROM r JOIN sc s0 ON s0.rid = r.rid AND s0.class = 0.0
 """
 
 
-def _weighted_sql(rows: str, label: str, pred: str) -> str:
+def weighted_sql(rows: str, label: str, pred: str) -> str:
     """n_rows, f1, weighted_precision, weighted_recall of ``rows``."""
     return f"""
 WITH u AS (SELECT {label} AS l, {pred} AS p FROM ({rows}) WHERE {label} IS NOT NULL AND {pred} IS NOT NULL),
@@ -601,19 +613,24 @@ SCORE_NAIVE_BAYES_SQL = nb_scores_sql(
     "r.msg_id, r.received_at",
 )
 
-HOLDOUT_NAIVE_BAYES_SQL = f"""
+def holdout_sql(keep_words: Sequence[str] = ()) -> str:
+    """Held-out metrics of naive Bayes with ``keep_words`` exempt from the stop words."""
+    return f"""
 WITH scored AS ({nb_scores_sql(
-    _nb_sql(_docs_sql(f"{_SPLIT_BUCKET} < 80")),
-    _docs_sql(f"{_SPLIT_BUCKET} >= 80"),
+    _nb_sql(_docs_sql(f"{_SPLIT_BUCKET} < 80", keep_words)),
+    _docs_sql(f"{_SPLIT_BUCKET} >= 80", keep_words),
     "r.class",
 )}),
 sides AS (SELECT sum(CASE WHEN {_SPLIT_BUCKET} < 80 THEN 1 ELSE 0 END) AS n_train,
                  sum(CASE WHEN {_SPLIT_BUCKET} >= 80 THEN 1 ELSE 0 END) AS n_test
           FROM labelled_tweets WHERE class IN (0.0, 1.0)),
-m AS ({_weighted_sql('SELECT * FROM scored', 'class', 'predicted')})
+m AS ({weighted_sql('SELECT * FROM scored', 'class', 'predicted')})
 SELECT sides.n_train, sides.n_test, m.f1, m.weighted_precision, m.weighted_recall FROM sides, m
 """
 
+
+HOLDOUT_NAIVE_BAYES_SQL = holdout_sql()
+
 HOURLY_SENTIMENT_SHARE_SQL = f"""
 WITH f AS (SELECT msg_id, received_at, created_at, text, {D.clean_tokens('text')} AS t
            FROM tweet_stream WHERE created_at IS NOT NULL),
@@ -628,7 +645,7 @@ SELECT to_timestamp(floor(epoch(created_at) / 3600) * 3600) AS hour_start,
 FROM scored GROUP BY 1
 """
 
-WEIGHTED_METRICS_SQL = _weighted_sql("SELECT * FROM hand_audit", "hand", "pred")
+WEIGHTED_METRICS_SQL = weighted_sql("SELECT * FROM hand_audit", "hand", "pred")
 
 PER_CLASS_METRICS_SQL = """
 WITH u AS (SELECT hand AS l, pred AS p FROM hand_audit WHERE hand IS NOT NULL AND pred IS NOT NULL),

@@ -121,8 +121,7 @@ def tokens_as_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explode_words_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per clean-token occurrence, with its place in the message."""
-    df = feed(spark, data_dir).select(*KEY, T.clean_tokens("text").alias("t"))
-    return W.explode_words(df, "t", keep=KEY).select(
+    return W.explode_words(feed(spark, data_dir), T.clean_tokens("text"), keep=KEY).select(
         *KEY, F.col("position").cast("int").alias("position"), "word"
     )
 
@@ -161,14 +160,12 @@ def top_words_by_class_job(spark: SparkSession, data_dir: str, k: int = 10) -> D
 
 def approx_top_words_job(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Estimated top words of the feed from a bounded-memory sketch."""
-    df = feed(spark, data_dir).select(T.clean_tokens("text").alias("t"))
-    return W.approx_word_counts(df, "t", k).select(F.col("rank").cast("int"), "word", "est_count")
+    return W.approx_word_counts(feed(spark, data_dir), T.clean_tokens("text"), k).select(F.col("rank").cast("int"), "word", "est_count")
 
 
 def approx_distinct_words_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated number of distinct clean words per feed language."""
-    df = feed(spark, data_dir).select("lang", T.clean_tokens("text").alias("t"))
-    est = W.approx_distinct_words(df, "t", by=["lang"])
+    est = W.approx_distinct_words(feed(spark, data_dir), T.clean_tokens("text"), by=["lang"])
     return est.select("lang", F.col("est").cast("bigint").alias("est_distinct_words"))
 
 

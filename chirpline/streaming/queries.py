@@ -24,14 +24,16 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from chirpline.functions import text as T
 from chirpline.operators import models as M
 from chirpline.operators import words as W
 from chirpline.sources.csv import WRITE_OPTIONS
 
-# Live queries trigger, and the word snapshot is rewritten, every 70 seconds;
-# bounded runs pass {"availableNow": True} instead.
+# The word ranking triggers, and its snapshot is rewritten, every 70 seconds.
+# Messages are scored as soon as they arrive.  Bounded runs pass
+# {"availableNow": True} instead.
 SNAPSHOT_PERIOD = "70 seconds"
 LIVE_TRIGGER = {"processingTime": SNAPSHOT_PERIOD}
 
@@ -89,6 +91,16 @@ def _write_epoch(df: DataFrame, path: str, epoch_id: int) -> None:
     )
 
 
+def _earlier_epochs(spark: SparkSession, path: str, schema: str | StructType, epoch_id: int) -> DataFrame | None:
+    """What the micro-batches before ``epoch_id`` wrote to ``path``; None before the first write."""
+    try:
+        return spark.read.schema(schema).parquet(path).where(F.col("epoch") < epoch_id)
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 # ---------------------------------------------------------------------------
 # Plain sinks
 # ---------------------------------------------------------------------------
@@ -148,7 +160,7 @@ def scored_messages(model: PipelineModel, messages: DataFrame) -> DataFrame:
 
 def start_live_scoring(
     model: PipelineModel, messages: DataFrame, path: str, checkpoint: str,
-    trigger: dict | None = LIVE_TRIGGER,
+    trigger: dict | None = None,
 ) -> StreamingQuery:
     """Score the stream with a saved text model and append to headerless CSV."""
     return start_csv_sink(scored_messages(model, messages), path, checkpoint, trigger)
@@ -226,12 +238,9 @@ class RankingPublisher:
     def previous(self, epoch_id: int) -> list[tuple[str, int]]:
         if self.last is not None and self.last[0] < epoch_id:
             return self.last[1]
-        try:
-            log = self.spark.read.schema(RANKING_LOG_SCHEMA).parquet(self.log_path).where(F.col("epoch") < epoch_id)
-        except AnalysisException as exc:
-            if exc.getCondition() == "PATH_NOT_FOUND":
-                return []
-            raise
+        log = _earlier_epochs(self.spark, self.log_path, RANKING_LOG_SCHEMA, epoch_id)
+        if log is None:
+            return []
         latest = log.agg(F.max("epoch")).first()[0]
         if latest is None:
             return []
@@ -381,17 +390,45 @@ def read_sentiment_share(spark: SparkSession, path: str, base: str | None = None
 # ---------------------------------------------------------------------------
 
 
-def first_deliveries(messages: DataFrame, horizon: str = "24 hours") -> DataFrame:
-    """Drop redeliveries of a ``msg_id`` within ``horizon`` of its first delivery.
+def write_first_deliveries(batch: DataFrame, path: str, epoch_id: int, horizon: str = "24 hours") -> None:
+    """Append the earliest row of each ``msg_id`` in one micro-batch, unless an earlier
+    micro-batch wrote the message within ``horizon`` before it."""
+    row = F.struct(*batch.columns)
+    first = batch.groupBy("msg_id").agg(F.min_by(row, "received_at").alias("r")).select("r.*")
+    schema = StructType([*batch.schema.fields, StructField("epoch", LongType())])
+    written = _earlier_epochs(batch.sparkSession, path, schema, epoch_id)
+    if written is not None:
+        span = F.expr(f"INTERVAL {horizon}")
+        start = batch.agg(F.min("received_at") - span).first()[0]
+        seen = written.where(F.col("received_at") >= F.lit(start)).select("msg_id", F.col("received_at").alias("seen_at"))
+        repeated = (first["msg_id"] == seen["msg_id"]) & (first["received_at"] <= seen["seen_at"] + span)
+        first = first.join(seen, repeated, "left_anti")
+    _write_epoch(first, path, epoch_id)
+
+
+def start_first_deliveries(
+    messages: DataFrame, path: str, checkpoint: str, horizon: str = "24 hours", trigger: dict | None = None
+) -> StreamingQuery:
+    """Keep the first delivery of each message, dropping others within ``horizon`` of it.
 
-    The state of a ``msg_id`` is kept until the watermark on ``received_at``
-    passes its first delivery plus the horizon.
+    The table at ``path`` is its own memory: each micro-batch is compared
+    with the rows received in the horizon before it, which the Parquet
+    statistics on ``received_at`` find without reading older ones.  The
+    stream must arrive in order of ``received_at`` from one micro-batch to
+    the next; within a micro-batch the order does not matter.
     """
-    return messages.withWatermark("received_at", horizon).dropDuplicatesWithinWatermark(
-        ["msg_id"]
+    return (
+        _writer(messages, checkpoint, trigger)
+        .foreachBatch(lambda df, epoch: write_first_deliveries(df, path, epoch, horizon))
+        .start()
     )
 
 
+def read_first_deliveries(spark: SparkSession, path: str) -> DataFrame:
+    """The messages that ``start_first_deliveries`` kept."""
+    return spark.read.parquet(path).drop("epoch")
+
+
 def merge_scores_batch(model: PipelineModel, batch: DataFrame, path: str, epoch_id: int) -> None:
     """Score one micro-batch and write its per-``msg_id`` changes to the keyed table."""
     scored = M.score(model, batch.select("msg_id", "received_at", "text"))
@@ -467,16 +504,18 @@ def start_live_job(
     checkpoint_root: str,
     snapshot_path: str | None = None,
     table: str = "wordCount",
-    trigger: dict | None = LIVE_TRIGGER,
+    trigger: dict | None = None,
 ) -> list[StreamingQuery]:
     """Start live scoring and the running top words on one source definition.
 
-    Each query has its own checkpoint below ``checkpoint_root``.
+    Each query has its own checkpoint below ``checkpoint_root``.  Without a
+    ``trigger`` for both, messages are scored as they arrive and the ranking
+    follows ``LIVE_TRIGGER``.
     """
     scoring = start_live_scoring(model, messages, scores_path, f"{checkpoint_root}/scores",
                                  trigger)
     ranking = start_top_words(spark, messages, f"{checkpoint_root}/top_words", table,
-                              snapshot_path=snapshot_path, trigger=trigger)
+                              snapshot_path=snapshot_path, trigger=trigger or LIVE_TRIGGER)
     return [scoring, ranking]
 
 

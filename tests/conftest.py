@@ -12,7 +12,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("tweet_stream", "labelled_tweets", "hand_audit", "stop_list", "embeddings")
+TABLES = ("tweet_stream", "labelled_tweets", "hand_audit", "audited_messages", "stop_list", "embeddings")
 
 
 def data_root() -> str:

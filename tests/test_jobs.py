@@ -136,3 +136,18 @@ def test_holdout_on_odd_corpus(spark, odd_dir):
     assert n == labelled(spark, odd_dir).where(F.col("class").isin(0.0, 1.0)).count()
     assert abs(r["n_test"] / n - 0.2) <= 3 * math.sqrt(0.16 / n)
     assert 0.0 <= r["f1"] <= 1.0
+
+
+def test_naive_bayes_fits_a_corpus_with_one_class(spark, scratch):
+    rows = [(i, 1.0, "love great movie") for i in range(8)]  # made up for the test
+    spark.createDataFrame(rows, "id long, class double, text string").write.parquet(f"{scratch}/labelled_tweets.parquet")
+    found = MJ.train_naive_bayes_job(spark, scratch).collect()
+    assert {(r["class"], r["log_prior"]) for r in found} == {(1.0, 0.0)}
+    assert [r["log_likelihood"] for r in found] == pytest.approx([math.log(1 / 3)] * 3)
+
+
+def test_validation_passes_accepted_rows_on_unchanged(spark, small_dir, scratch):
+    corpus = labelled(spark, small_dir)
+    accepted, rejected = MJ.validated_corpus(corpus, scratch)
+    both = accepted.unionByName(rejected.drop("reason"))
+    assert both.exceptAll(corpus).isEmpty() and corpus.exceptAll(both).isEmpty()

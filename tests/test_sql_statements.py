@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from chirpline.plans import model_jobs as MJ
+from chirpline.plans import report_jobs as RJ
 from chirpline.plans import text_jobs as TJ
 from tests.compare import assert_same_rows
 
@@ -46,6 +47,9 @@ CASES = {
     "sentiment_by_language": (MJ.sentiment_by_language_job, MJ.SENTIMENT_BY_LANGUAGE_SQL),
     "top_words_by_predicted_class": (MJ.top_words_by_predicted_class_job,
                                      MJ.TOP_WORDS_BY_PREDICTED_CLASS_SQL),
+    "trending_words": (RJ.trending_words_job, RJ.TRENDING_WORDS_SQL),
+    "author_sentiment": (RJ.author_sentiment_job, RJ.AUTHOR_SENTIMENT_SQL),
+    "negation_holdout": (RJ.negation_holdout_job, RJ.NEGATION_HOLDOUT_SQL),
 }
 
 
@@ -58,3 +62,10 @@ def test_job_matches_sql(name, spark, sf_dir, duck):
 def test_validation_matches_sql(spark, sf_dir, duck):
     assert_same_rows(MJ.validate_labelled_corpus_job(spark, sf_dir), duck,
                      MJ.VALIDATE_LABELLED_CORPUS_SQL)
+
+
+def test_rescored_messages(spark, sf_dir, duck):
+    found = {r["model"]: tuple(r)[1:] for r in RJ.rescore_audited_messages_job(spark, sf_dir).collect()}
+    assert set(found) == {"live", "svm", "random_forest", "logistic", "naive_bayes"}
+    assert found["live"] == pytest.approx(duck.execute(RJ.LIVE_PREDICTIONS_SQL).fetchone())
+    assert {r[0] for r in found.values()} == {found["live"][0]}

@@ -136,12 +136,21 @@ def test_dedup_keeps_first_delivery(spark, scratch):
     again = [(1, T0 + timedelta(seconds=40), T0, 7, "en", None, "love movie")]
     add_file(spark, src, again)
     stream = read_feed_stream(spark, src, max_files_per_trigger=1)
-    run(Q.start_parquet_sink(Q.first_deliveries(stream), f"{scratch}/out", f"{scratch}/ckpt",
-                             ONCE))
-    got = {r["msg_id"]: r["received_at"] for r in spark.read.parquet(f"{scratch}/out").collect()}
+    run(Q.start_first_deliveries(stream, f"{scratch}/out", f"{scratch}/ckpt", trigger=ONCE))
+    got = {r["msg_id"]: r["received_at"] for r in Q.read_first_deliveries(spark, f"{scratch}/out").collect()}
     assert got == {1: T0, 2: T0 + timedelta(seconds=10)}
 
 
+def test_first_delivery_whatever_the_batches(spark, scratch):
+    hours = timedelta(hours=1)
+    rows = [(1, T0 + h * hours, T0, 7, "en", None, "love movie") for h in (0, 1, 23, 30)]
+    batches = [spark.createDataFrame(part, FEED_SCHEMA) for part in ([rows[1], rows[0]], [rows[2]], [rows[3]])]
+    for epoch in (0, 1, 1, 2, 2):
+        Q.write_first_deliveries(batches[epoch], scratch, epoch)
+    got = sorted(r["received_at"] for r in Q.read_first_deliveries(spark, scratch).collect())
+    assert got == [T0, T0 + 30 * hours]
+
+
 def test_upsert_merges_and_replay_changes_nothing(spark, scratch):
     model = separable_model(spark)
     table = f"{scratch}/table"
