@@ -14,7 +14,7 @@ from chirpline.llm.mixing import mix_sources
 from chirpline.llm.near_duplicates import MinHash, near_duplicates
 from chirpline.llm.quality_rules import POLICIES, rejects, rule_ledger
 from chirpline.llm.repeats import without_repeats
-from chirpline.llm.storage import work_folder
+from chirpline.llm.storage import saved, work_folder
 from chirpline.llm.url_filter import Rule, judge_urls
 from chirpline.llm.vector_search import largest_products
 from chirpline.llm.warc import read_chunks, write_archives
@@ -94,10 +94,14 @@ def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Encode every document with the word-level tokenizer of ``TOKENIZER_DIR``, decode it, and report digests of both."""
+    """Encode every document with the word-level tokenizer of ``TOKENIZER_DIR``, decode it, and report digests of both.
+
+    The tokens take the place of the texts and are written before they are
+    decoded, so that no task holds both or needs two Python processes.
+    """
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    docs = _table(spark, folder, "documents").select("doc_id", "text")
-    return decode_tokens(encode_texts(docs, path).drop("text"), path).select(
+    docs = _table(spark, folder, "documents").select("doc_id", F.col("text").alias("tokens"))
+    return decode_tokens(saved(encode_texts(docs, path, text_col="tokens")), path).select(
         "doc_id",
         (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
         F.sha2("tokens", 256).alias("ids_sha256"),
