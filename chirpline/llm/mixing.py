@@ -8,6 +8,8 @@ which is a document's training position.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -70,7 +72,13 @@ def _time_of(share: str) -> str:
 
 
 def mix_sources(
-    docs: DataFrame, schedules: DataFrame, most: int = 3, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source"
+    docs: DataFrame,
+    schedules: DataFrame,
+    most: int = 3,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    source_col: str = "source",
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """Decide how often and when each document is trained on.
 
@@ -83,13 +91,16 @@ def mix_sources(
     Returns one row per row of ``docs``, sorted by position: the identifier
     under its own name, ``size`` in words, ``source``, ``source_size``,
     ``target`` (words to take from the source), ``taken`` (from this document,
-    repeats counted), ``position`` (time of first use; null if there is none)
-    and ``uses``, an array of ``(position, words)``. Documents come in a random
-    order that depends only on their identifiers; the last one that a source
-    gives may be cut. Equal rows are documents of their own.
+    repeats counted), ``position`` (time of first use; null if there is none),
+    ``uses``, an array of ``(position, words)``, and the columns of ``docs``
+    that ``carried`` names. Documents come in a random order that depends only
+    on their identifiers; the last one that a source gives may be cut. Equal
+    rows are documents of their own.
     """
     order = F.xxhash64(F.col(id_col).cast("string"), F.col(source_col))
-    rows = saved(docs.select(F.col(id_col).alias("doc"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"), order.alias("order")))
+    others = [F.struct(*carried).alias("carried")] if carried else []
+    size = word_count(F.col(text_col)).alias("size")
+    rows = saved(docs.select(F.col(id_col).alias("doc"), F.col(source_col).alias("source"), size, order.alias("order"), *others))
     rows = rows.withColumn("part", F.shiftright("order", 52) + _PARTS // 2)
     parts = rows.groupBy("source", "part").agg(F.sum("size").alias("part_size"))
     given = _integrated(schedules).withColumnRenamed("source", "named")
@@ -114,6 +125,9 @@ def mix_sources(
         placed.withColumn("uses", F.expr(uses))
         .withColumn("taken", F.expr("aggregate(uses, 0L, (sum, use) -> sum + use.words)"))
         .withColumn("position", F.expr("get(uses, 0).position"))
-        .select(F.col("doc").alias(id_col), "size", F.col("source").alias(source_col), "source_size", "target", "taken", "position", "uses")
-        .orderBy("position", id_col)
+        .orderBy("position", "doc")
+        .select(
+            F.col("doc").alias(id_col), "size", F.col("source").alias(source_col), "source_size", "target", "taken", "position", "uses",
+            *(["carried.*"] if carried else []),
+        )
     )

@@ -19,14 +19,16 @@ The last round sorts strings of the full length, so the result is exact.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
+from chirpline.llm.columns import with_arrow_columns
 from chirpline.llm.hashing import PIECE_BYTES, Fingerprints, sliding_min
 from chirpline.llm.storage import saved
 
@@ -44,13 +46,11 @@ _FOUND = pa.schema([("doc", pa.int64()), ("start", pa.int32()), ("stop", pa.int3
 def _packed(docs: DataFrame) -> DataFrame:
     """Compress each text, since texts are what the joins below move."""
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack(texts: pa.Array) -> list[pa.Array]:
         compress = zstandard.ZstdCompressor().compress
-        for batch in batches:
-            data = [compress(x.as_py() or b"") for x in batch.column("text")]
-            yield pa.record_batch([batch.column("doc"), pa.array(data, pa.binary())], names=["doc", "data"])
+        return [pa.array([compress(x.as_py() or b"") for x in texts], pa.binary())]
 
-    return docs.mapInArrow(pack, "doc long, data binary")
+    return with_arrow_columns(docs, F.col("text"), [StructField("text", BinaryType())], pack).withColumnRenamed("text", "data")
 
 
 def _unpack(data: pa.Scalar) -> bytes:
@@ -213,6 +213,8 @@ def _segments(texts: DataFrame, places: DataFrame, length: int) -> DataFrame:
 def _without(texts: DataFrame, places: DataFrame, length: int, whole_characters: bool) -> DataFrame:
     """Cut the repeated places out of the texts."""
     spans_type = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))
+    same = [field for field in texts.schema if field.name not in ("first", "data")]
+    names = [field.name for field in same]
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -227,11 +229,12 @@ def _without(texts: DataFrame, places: DataFrame, length: int, whole_characters:
                 edges = [0, *(x for span in spans for x in span), len(text)]
                 kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)))
                 removed.append([{"start": a, "stop": b} for a, b in spans])
-            yield pa.record_batch([batch.column("doc"), pa.array(removed, spans_type), pa.array(kept, pa.binary())], names=["doc", "removed", "kept"])
+            added = [pa.array(removed, spans_type), pa.array(kept, pa.binary())]
+            yield pa.record_batch([*(batch.column(c) for c in names), *added], names=[*names, "removed", "kept"])
 
-    return texts.join(_by_document(places), "doc", "left").select("doc", "data", "starts", "stops").mapInArrow(
-        remove, "doc long, removed array<struct<start: int, stop: int>>, kept binary"
-    )
+    span = StructType([StructField("start", IntegerType()), StructField("stop", IntegerType())])
+    schema = StructType([*same, StructField("removed", ArrayType(span)), StructField("kept", BinaryType())])
+    return texts.join(_by_document(places), "doc", "left").select(*names, "data", "starts", "stops").mapInArrow(remove, schema)
 
 
 def _whole(text: bytes, start: int, stop: int) -> tuple[int, int]:
@@ -244,15 +247,20 @@ def _whole(text: bytes, start: int, stop: int) -> tuple[int, int]:
 
 
 def without_repeats(
-    docs: DataFrame, length: int = 100, whole_characters: bool = False, doc_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    length: int = 100,
+    whole_characters: bool = False,
+    doc_col: str = "doc_id",
+    text_col: str = "text",
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """Remove every byte that lies in a string of ``length`` bytes that also starts earlier.
 
     Earlier means in a document with a smaller identifier, or before in the
     same one; strings do not run across documents, and are judged on the texts
     as given. Returns one row per row of ``docs``: the identifier under its own
-    name, ``removed`` (the removed spans, in bytes) and ``kept`` (the other
-    bytes). With ``whole_characters`` the spans shrink to whole characters, so
+    name, ``removed`` (the removed spans, in bytes), ``kept`` (the other bytes)
+    and the columns of ``docs`` that ``carried`` names. With ``whole_characters`` the spans shrink to whole characters, so
     that ``kept`` stays valid text.
 
     A null text counts as empty. A row without an identifier has no place in
@@ -260,13 +268,15 @@ def without_repeats(
     result; one identifier must not name different texts. Other columns of
     ``docs`` play no part.
     """
-    docs = docs.select(F.col(doc_col).cast("long").alias("doc"), F.col(text_col).cast("binary").alias("text"))
+    others = [F.struct(*carried).alias("carried")] if carried else []
+    docs = docs.select(F.col(doc_col).cast("long").alias("doc"), F.col(text_col).cast("binary").alias("text"), *others)
     texts = saved(_packed(docs)).withColumn("first", F.lit(0))
-    rest, found = texts.where("doc is not null"), []
+    rest, found = texts.where("doc is not null").select("doc", "first", "data"), []
     for prefix in (max(1, length // 4), max(1, length * 7 // 8), length):
         places = _round(rest, prefix, length)
         found.append(places.where("repeated"))
         if prefix < length:
             rest = saved(_segments(rest, places.where("not repeated"), length))
     repeated = found[0].union(found[1]).union(found[2])
-    return _without(texts, repeated, length, whole_characters).withColumnRenamed("doc", doc_col)
+    cut = _without(texts, repeated, length, whole_characters)
+    return cut.select(F.col("doc").alias(doc_col), "removed", "kept", *(["carried.*"] if carried else []))

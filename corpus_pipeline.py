@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, folder)``, works on all documents that the one
 before kept, and returns the columns of ``documents``; the last returns tokens.
-Nulls in any column pass through, and an empty table stays empty.
+Nulls in any column pass through, and an empty table stays empty. Rows are told
+apart by numbers of their own, so identifiers may be null or occur again.
 """
 
 from __future__ import annotations
@@ -28,18 +29,29 @@ def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
     return identify_languages(docs, fit_languages(docs)).where(F.col("lang_pred") != UNKNOWN).select(*COLUMNS)
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Give each row a number (``row``) that stays the same however often the table is read."""
+    return saved(docs.withColumn("row", F.monotonically_increasing_id()))
+
+
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
-    kept = near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*COLUMNS)
+    """Keep the first document of each group of near duplicates; those without an identifier come last."""
+    rows = _numbered(docs)
+    places = rows.select("row", F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("content"), "row").alias("place"))
+    groups = near_duplicates(rows, doc_col="row").select("row", "component_id")
+    kept = groups.join(places, "row").groupBy("component_id").agg(F.min("place").alias("first")).select("first.row")
+    return rows.join(kept, "row", "left_semi").select(*COLUMNS)
 
 
 def no_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut passages that earlier documents have; a document of which nothing is left goes."""
-    cut = without_repeats(docs, whole_characters=True).where("octet_length(kept) > 0")
-    return cut.join(docs.drop("text", "n_chars"), "doc_id").withColumn("text", F.col("kept").cast("string")).withColumn(
-        "n_chars", F.char_length("text").cast("long")
-    ).select(*COLUMNS)
+    """Cut passages that earlier documents have; a document of which nothing is left goes.
+
+    Documents without an identifier come after all others.
+    """
+    order = (F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
+    placed = docs.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("place", F.monotonically_increasing_id())
+    cut = without_repeats(placed, whole_characters=True, doc_col="place", carried=("doc_id", "lang", "source")).where("octet_length(kept) > 0")
+    return cut.withColumn("text", F.col("kept").cast("string")).withColumn("n_chars", F.char_length("text").cast("long")).select(*COLUMNS)
 
 
 def _first_words(text: Column, words: Column) -> Column:
@@ -48,9 +60,10 @@ def _first_words(text: Column, words: Column) -> Column:
 
 def by_curriculum(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat and order documents as the mix asks for; a source's last document may be cut."""
-    uses = mix_sources(docs, source_schedules(docs)).select("doc_id", "size", F.inline("uses"))
+    rows = _numbered(docs)
+    uses = mix_sources(rows, source_schedules(rows), carried=("row",)).select("row", "size", F.inline("uses"))
     text = F.when(F.col("words") < F.col("size"), _first_words(F.col("text"), F.col("words").cast("int"))).otherwise(F.col("text"))
-    return docs.join(uses, "doc_id").withColumn("text", text).withColumn("n_chars", F.char_length("text").cast("long")).orderBy(
+    return rows.join(uses, "row").withColumn("text", text).withColumn("n_chars", F.char_length("text").cast("long")).orderBy(
         "position", "doc_id"
     ).select(*COLUMNS)
 

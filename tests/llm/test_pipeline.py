@@ -22,3 +22,19 @@ def test_stages_take_odd_and_empty_tables(spark):
             out = stage(spark, data, "")
             assert out.count() <= 3 * len(rows)
             assert stage is corpus_pipeline.as_tokens or out.columns == list(corpus_pipeline.COLUMNS)
+
+
+def prose(seed):
+    """Made-up words that no other seed gives."""
+    return " ".join(f"{word}{seed}" for word in "the house and the garden were quiet while seven old boats went slowly down the long river".split())
+
+
+def test_repeated_identifiers_multiply_no_rows(spark):
+    rows = [(1, prose("a"), "en", "a", 1)] * 3 + [(2, prose("b"), "en", "a", 1), (2, prose("c"), "en", "a", 1), (3, prose("d"), "en", "b", 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    once = corpus_pipeline.one_of_each_group(spark, docs, "")
+    assert sorted((r.doc_id, r.text) for r in once.collect()) == sorted({r[:2] for r in rows})
+    cut = corpus_pipeline.no_repeated_passages(spark, docs.where("doc_id > 1"), "")
+    assert sorted((r.doc_id, r.text) for r in cut.collect()) == sorted(r[:2] for r in rows[3:])
+    mixed = corpus_pipeline.by_curriculum(spark, docs, "").collect()
+    assert sum(len(r.text.split()) for r in mixed) == sum(len(r[1].split()) for r in rows)
