@@ -38,3 +38,11 @@ def test_repeated_identifiers_multiply_no_rows(spark):
     assert sorted((r.doc_id, r.text) for r in cut.collect()) == sorted(r[:2] for r in rows[3:])
     mixed = corpus_pipeline.by_curriculum(spark, docs, "").collect()
     assert sum(len(r.text.split()) for r in mixed) == sum(len(r[1].split()) for r in rows)
+
+
+def test_documents_without_identifier_stay(spark):
+    rows = [(1, prose("a")), (None, prose("b")), (None, prose("c")), (None, prose("c")), (None, prose("a"))]
+    docs = spark.createDataFrame([(*r, "en", "a", 1) for r in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        docs = stage(spark, docs, "")
+    assert sorted((r.text, r.doc_id) for r in docs.collect()) == [(prose("a"), 1), (prose("b"), None), (prose("c"), None)]
