@@ -21,6 +21,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField
 
 from chirpline.llm.columns import with_arrow_columns
 from chirpline.llm.hashing import mix
+from chirpline.llm.sampling import even_sample
 from chirpline.llm.storage import saved
 
 UNKNOWN = "und"
@@ -82,18 +83,15 @@ def fit_languages(
 ) -> LanguageFilter:
     """Learn the filter from labelled texts.
 
-    ``sample`` bounds the texts that are read, spread over all labelled rows;
-    fewer are all used. Each language keeps the ``grams`` n-grams (of ``gram``
+    ``sample`` bounds the different texts that are read, shared evenly among the
+    languages, so that rare ones are learned too; fewer are all used. Each language keeps the ``grams`` n-grams (of ``gram``
     bytes) that speak for it most. Rows with a null text or language are no
     examples; without examples the filter knows no language.
     """
     labelled = docs.select(F.col(text_col).cast("binary").alias("text"), F.col(lang_col).cast("string").alias("lang")).where(
         "text is not null and lang is not null"
     )
-    total = labelled.count()
-    if total > sample:
-        share = int(sample / total * 2**32)
-        labelled = labelled.where((F.xxhash64("text").bitwiseAND(0xFFFFFFFF)) < share)
+    labelled = even_sample(labelled, "lang", F.col("text"), sample)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -130,9 +128,9 @@ def identify_languages(docs: DataFrame, languages: LanguageFilter, text_col: str
 
     Returns ``docs`` with ``lang_pred`` and ``score``, the winner's part of all
     languages' corrected shares (0 to 1); columns that are called so already
-    are replaced. A text that is null, has no letter or shares no n-gram with
-    any language is ``und`` with score 0. Equal shares go to the language that
-    comes first by name.
+    are replaced. A text that is null or has no letter is ``und`` with score 0,
+    and so are all texts if the filter knows no language. Equal shares go to the
+    language that comes first by name; if all are 0, so is the score.
     """
     shared = docs.sparkSession.sparkContext.broadcast(languages)
 
@@ -145,7 +143,7 @@ def identify_languages(docs: DataFrame, languages: LanguageFilter, text_col: str
             lettered = text and table.languages and _LETTER.search(text.decode(errors="replace"))
             shares = table.shares(text, chance) if lettered else np.zeros(1)
             best = int(shares.argmax())
-            names.append(table.languages[best] if shares[best] else UNKNOWN)
+            names.append(table.languages[best] if lettered else UNKNOWN)
             scores.append(float(shares[best] / shares.sum()) if shares[best] else 0.0)
         return [pa.array(names, pa.string()), pa.array(scores, pa.float64())]
 

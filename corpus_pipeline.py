@@ -25,7 +25,7 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep documents in a language that the labelled ones teach; those without any text go."""
+    """Keep documents that can be given one of the labelled languages; those without any letter go."""
     return identify_languages(docs, fit_languages(docs)).where(F.col("lang_pred") != UNKNOWN).select(*COLUMNS)
 
 

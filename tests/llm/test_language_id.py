@@ -35,3 +35,17 @@ def test_odd_rows(spark):
     empty = docs.limit(0)
     assert identify_languages(empty, fit_languages(empty)).count() == 0
     assert {r.lang_pred for r in identify_languages(docs, fit_languages(empty)).collect()} == {"und"}
+
+
+def test_rare_languages_are_learned_from_large_tables(spark):
+    rows = [(f"the house number {i} and the garden", "en") for i in range(3000)] + [("სახლი და ბაღი", "ka")]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    fitted = fit_languages(docs, sample=50)
+    assert fitted.languages == ("en", "ka")
+    assert {r.lang_pred for r in identify_languages(docs.where("lang = 'ka'"), fitted).collect()} == {"ka"}
+
+
+def test_lettered_texts_always_get_a_language(spark):
+    docs = spark.createDataFrame([("the house and the garden", "en"), ("A", None), ("Ж", None), ("7", None)], "text string, lang string")
+    found = {r.text: (r.lang_pred, r.score) for r in identify_languages(docs, fit_languages(docs)).collect()}
+    assert found["A"] == found["Ж"] == ("en", 0) and found["7"] == ("und", 0)
