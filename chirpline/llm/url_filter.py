@@ -15,6 +15,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chirpline.llm.sampling import even_sample
 from chirpline.llm.storage import saved
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -88,23 +89,23 @@ def _assembled(urls: DataFrame, suffixes: DataFrame, blocked: float) -> DataFram
 def fit_urls(labelled: DataFrame, sample: int = 20_000, trees: int = 10, depth: int = 4) -> UrlModel:
     """Train on labelled addresses: ``url``, ``host``, ``path`` and ``verdict``.
 
-    Suffix statistics cover all of them. The trees see ``sample`` rows at most,
-    spread over all rows. If there are no examples of both verdicts, the model
-    gives the only one there is, or else allows.
+    Suffix statistics cover all of them. The trees see about ``sample``
+    different addresses at most, shared evenly between the verdicts and weighted
+    by how common each verdict is. If there are no examples of both verdicts,
+    the model gives the only one there is, or else allows.
     """
     labelled = saved(labelled.select("url", "host", "path", (F.col("verdict") == "block").cast("double").alias("label")))
-    total, blocked = labelled.agg(F.count("*"), F.coalesce(F.avg("label"), F.lit(0.0))).first()
+    blocked = labelled.agg(F.coalesce(F.avg("label"), F.lit(0.0))).first()[0]
     # One made-up average address for each suffix keeps rare suffixes near the mean.
     rate = (F.sum("label") + blocked) / (F.count("*") + 1)
     suffixes = saved(labelled.groupBy(_suffix(F.col("host")).alias("suffix")).agg(rate.alias("suffix_blocked")))
     if blocked in (0.0, 1.0):
         return UrlModel(None, suffixes, blocked, "block" if blocked else "allow")
-    share = int(min(1.0, sample / total) * 2**32)
-    chosen = labelled.where(F.xxhash64("url", "label").bitwiseAND(0xFFFFFFFF) < share)
-    examples = _assembled(chosen, suffixes, blocked).select("features", "label")
-    if examples.select("label").distinct().count() < 2:
-        return UrlModel(None, suffixes, blocked, "block" if blocked > 0.5 else "allow")
-    model = GBTClassifier(maxIter=trees, maxDepth=depth, seed=1, maxBins=32).fit(saved(examples))
+    chosen = even_sample(labelled, "label", F.col("url"), sample)
+    given, drawn = ({r.label: r["count"] for r in rows.groupBy("label").count().collect()} for rows in (labelled, chosen))
+    weight = F.when(F.col("label") == 1, given[1.0] / drawn[1.0]).otherwise(given[0.0] / drawn[0.0])
+    examples = _assembled(chosen, suffixes, blocked).select("features", "label", weight.alias("weight"))
+    model = GBTClassifier(maxIter=trees, maxDepth=depth, seed=1, maxBins=32, weightCol="weight").fit(saved(examples))
     return UrlModel(model, suffixes, blocked, "allow")
 
 

@@ -47,3 +47,9 @@ def test_trees_learn_from_the_address(spark):
     scored = model.trees.transform(_assembled(urls.where("page >= 800"), model.suffixes, model.blocked))
     right = scored.where("(prediction = 1) = (verdict = 'block')").count()
     assert right > 380
+
+
+def test_trees_learn_a_rare_verdict_from_a_sample(spark):
+    rows = [(f"http://a.example/{i}", "a.example", f"/{i}", "allow") for i in range(3000)] + [("http://b.example/x?a=1", "b.example", "/x", "block")]
+    model = fit_urls(spark.createDataFrame(rows, "url string, host string, path string, verdict string"), sample=50)
+    assert model.trees is not None
