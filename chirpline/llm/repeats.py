@@ -1,9 +1,11 @@
-"""Passages that repeat across documents, by distributed prefix doubling.
+"""Passages that repeat across documents, by sorting sampled fingerprints.
 
 A suffix array finds repeats by sorting all positions of a text. Prefix
-doubling builds it in rounds: positions are sorted by a short prefix, then
-again by longer ones, and drop out once their prefix occurs nowhere else. Here
-Spark does the sorting. Three measures keep far fewer rows than bytes:
+doubling builds it in rounds, each of which sorts pairs of the ranks that the
+one before gave. This module keeps the rounds, in which positions drop out once
+their prefix occurs nowhere else, but builds no suffix array and no rank pairs:
+each round takes fingerprints of longer prefixes from the text anew, and Spark
+sorts a sample of them. Three measures keep far fewer rows than bytes:
 
 * A round sorts samples instead of all positions. Of the prefixes within each
   string of the threshold's length, it takes the smallest fingerprint, so equal
