@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from chirpline.llm.bpe import decode_tokens, encode_texts
 from chirpline.llm.chat_format import EDIT, final_messages, formatted, parse_chat, render_chats, unescape
 from chirpline.llm.language_id import fit_languages, identify_languages
+from chirpline.llm.main_text import extract_main_text, fit_blocks
 from chirpline.llm.mixing import mix_sources
 from chirpline.llm.near_duplicates import MinHash, near_duplicates
+from chirpline.llm.periodic_runs import collapse_runs
 from chirpline.llm.quality_rules import POLICIES, rejects, rule_ledger
 from chirpline.llm.repeats import without_repeats
 from chirpline.llm.storage import saved, work_folder
@@ -40,7 +42,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_schedules(docs: DataFrame) -> DataFrame:
-    """Weights 5, 2, 1 for the sources in the order of their names, repeating, null last.
+    """Weights 5, 2, 1 for the sources in the order of their names, over and over; null comes last.
 
     The heaviest sources are used more at first, the lightest more at the end.
     """
@@ -139,3 +141,23 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def extracted_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Extract the main text of every page."""
+    pages = _table(spark, folder, "pages")
+    return extract_main_text(pages, fit_blocks(pages)).select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def describe_runs(docs: DataFrame) -> DataFrame:
+    """Report the periodic runs of each document (``doc_id``, ``text``), the strongest one, and what is left without repeats."""
+    listed = F.array_join(F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"])), "\n")
+    strongest = F.array_max(F.transform("runs", lambda r: F.struct((r["length"] / r["period"]).alias("exponent"), -r["start"], -r["period"], r.alias("run"))))["run"]
+    return collapse_runs(docs.select("doc_id", "text")).withColumn("top", strongest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        *(F.col(f"top.{name}").alias(name) for name in ("start", "length", "period")),
+        F.floor(1000 * F.col("top.length") / F.col("top.period")).alias("exponent_milli"),
+        F.sha2(F.when(F.size("runs") > 0, F.concat(listed, F.lit("\n"))).otherwise("").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
