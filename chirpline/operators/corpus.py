@@ -20,6 +20,12 @@ def split_bucket(id_col: str, seed: int = SEED) -> Column:
     return F.pmod(F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint"), F.lit(100))
 
 
+def fold_of(id_col: str, folds: int, seed: int = SEED) -> Column:
+    """A fold 0..``folds``-1 from the id alone; rows without an id share one."""
+    digest = F.md5(F.concat_ws(":", F.lit(f"{seed}"), F.lit("fold"), F.col(id_col).cast("string")))
+    return F.pmod(F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint"), F.lit(folds)).cast("int")
+
+
 def is_test(id_col: str, seed: int = SEED, test_percent: int = TEST_PERCENT) -> Column:
     """True for rows on the test side (about ``test_percent`` percent of ids)."""
     return split_bucket(id_col, seed) >= (100 - test_percent)

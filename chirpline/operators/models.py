@@ -7,6 +7,7 @@ Loading it needs no custom class, and callers score raw text directly.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
@@ -19,21 +20,25 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from chirpline.functions.text import clean_tokens_sql
-from chirpline.operators.features import fit_count_vectorizer, labelled_documents
+from chirpline.operators.features import VOCAB_SIZE, fit_count_vectorizer, labelled_documents
 
 SEED = 42
+SVM_PENALTY = 0.1
+PUBLISHED_SCHEMA = "version bigint, name string, n_train bigint"
 CLASSIFIERS = ("svm", "random_forest", "logistic", "naive_bayes")
 
 
 def make_classifier(kind: str, label: str = "class", features: str = "features",
-                    prediction: str = "predicted", seed: int = SEED):
+                    prediction: str = "predicted", seed: int = SEED,
+                    svm_penalty: float = SVM_PENALTY):
     """An unfitted classifier with the project's settings.
 
-    * ``svm``: linear SVM, hinge loss, L2 0.1, 10 iterations, intercept.
+    * ``svm``: linear SVM, hinge loss, L2 0.1 (``svm_penalty``), 10 iterations, intercept.
     * ``random_forest``: 100 trees of depth at most 5, Gini, bootstrap,
       square root of the feature count tried per split.
     * ``logistic``: multinomial, 100 iterations, penalty 0.2, elastic-net 0.8.
@@ -41,7 +46,7 @@ def make_classifier(kind: str, label: str = "class", features: str = "features",
     """
     common = dict(labelCol=label, featuresCol=features, predictionCol=prediction)
     if kind == "svm":
-        return LinearSVC(maxIter=10, regParam=0.1, fitIntercept=True, **common)
+        return LinearSVC(maxIter=10, regParam=svm_penalty, fitIntercept=True, **common)
     if kind == "random_forest":
         return RandomForestClassifier(
             numTrees=100, maxDepth=5, impurity="gini", bootstrap=True,
@@ -83,6 +88,8 @@ def fit_text_model(
     prediction: str = "predicted",
     both_classes: bool = True,
     keep_words: Sequence[str] = (),
+    vocab_size: int = VOCAB_SIZE,
+    svm_penalty: float = SVM_PENALTY,
 ) -> tuple[PipelineModel, DataFrame]:
     """Fit cleaning, count features and a classifier on labelled raw text.
 
@@ -101,12 +108,13 @@ def fit_text_model(
     cleaned = clean.transform(docs.select(text, label)).select(label, tokens)
     cleaned.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        vectorizer, vocab = fit_count_vectorizer(cleaned, tokens, features)
+        vectorizer, vocab = fit_count_vectorizer(cleaned, tokens, features, vocab_size)
         check_binary_labels(cleaned, label, both_classes)
         train = vectorizer.transform(cleaned).select(label, features)
         train.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            model = make_classifier(classifier, label, features, prediction).fit(train)
+            model = make_classifier(classifier, label, features, prediction,
+                                    svm_penalty=svm_penalty).fit(train)
         finally:
             train.unpersist()
     finally:
@@ -130,6 +138,40 @@ def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
+def publish_model(model: PipelineModel, store: str, n_train: int) -> None:
+    """Make a model the live one of a store, the folder ``store``.
+
+    The model gets a folder of its own, and one row in the store's log names
+    it once it is written whole.  Readers follow the log, so they see the old
+    model or the new one and never a part; older models stay.
+    """
+    spark = SparkSession.active()
+    last = live_version(spark, store)
+    name = f"model-{uuid.uuid4().hex}"
+    model.save(f"{store}/{name}")
+    row = [(last.version + 1 if last else 1, name, n_train)]
+    spark.createDataFrame(row, PUBLISHED_SCHEMA).coalesce(1).write.mode("append").parquet(f"{store}/published")
+
+
+def live_version(spark: SparkSession, store: str) -> Row | None:
+    """``version, name, n_train`` of a store's live model; None if it has none."""
+    try:
+        log = spark.read.schema(PUBLISHED_SCHEMA).parquet(f"{store}/published")
+        return log.orderBy(F.desc("version"), "name").first()
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
+def load_live_model(spark: SparkSession, store: str) -> PipelineModel:
+    """The live model of a store."""
+    live = live_version(spark, store)
+    if live is None:
+        raise ValueError(f"no model is published in {store}")
+    return load_model(f"{store}/{live.name}")
+
+
 def classifier_of(model: PipelineModel):
     return model.stages[-1]
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a session running these jobs should have.  Timestamps are handled
 # in UTC; adaptive execution re-plans joins and shuffle widths at run time.
@@ -57,3 +57,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder name under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/chirpline/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialized(df: DataFrame, name: str) -> DataFrame:
+    """Write a table to a fresh work folder and read it from there.
+
+    Later steps neither compute it again nor lose it with an executor.
+    """
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
