@@ -80,13 +80,15 @@ def _fragments(words: np.ndarray, low: int, high: int, cut_before: bool, cut_aft
         periods = np.arange(1 if width == _FIRST else width, 2 * width)
         later = bounds[:, None] + periods
         row, column = np.nonzero((own[np.minimum(later, len(own) - 1)] == own[bounds][:, None]) & (later < len(own)))
+        width *= 2
+        if not len(row):
+            continue
         at, period = bounds[row], periods[column]
         start = at - _agreement(grams, at, at + period, forward=False)
         stop = at + _agreement(grams, at, at + period, forward=True)
         long = stop - start + period >= np.maximum(LEAST_WORDS, LEAST_PERIODS * period)
         open_ = (cut_before & (start == 0)) | (cut_after & (stop + period == len(words)))
         found.append(np.unique(np.stack([period, start, stop])[:, long | open_], axis=1))
-        width *= 2
     return np.concatenate(found, axis=1)
 
 
