@@ -103,7 +103,7 @@ def frequent_words(docs: DataFrame, text_col: str, size: int) -> list[bytes]:
 
 
 def encode_texts(
-    docs: DataFrame, tokenizer_path: str, lexicon_size: int = 50_000, text_col: str = "text", tokens_col: str = "tokens"
+    docs: DataFrame, tokenizer_path: str, lexicon_size: int = 200_000, text_col: str = "text", tokens_col: str = "tokens"
 ) -> DataFrame:
     """Add the token ids of each whole text as little-endian unsigned 32-bit integers.
 

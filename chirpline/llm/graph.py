@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chirpline.llm.storage import saved
+from chirpline.llm.storage import discard, saved
 
 
 def _larger_to_smallest(links: DataFrame) -> DataFrame:
@@ -37,7 +37,8 @@ def components(links: DataFrame) -> DataFrame:
     checksum = [F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))]
     state = links.agg(*checksum).first()
     while True:
-        links = saved(_smaller_to_smallest(_larger_to_smallest(links).distinct()).where("a > b").distinct())
+        last, links = links, saved(_smaller_to_smallest(_larger_to_smallest(links).distinct()).where("a > b").distinct())
+        discard(last)
         now = links.agg(*checksum).first()
         if now == state:
             return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(

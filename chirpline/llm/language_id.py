@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField
 
@@ -26,13 +26,18 @@ from chirpline.llm.storage import saved
 
 UNKNOWN = "und"
 _PIECE_BYTES = 1 << 20
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER_OR_NUMBER = re.compile(r"[^\W\d_]")
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 #: Bytes that are no letters end words; all count as one space.
 _LOWER[[*range(0, 65), *range(91, 97), *range(123, 128)]] = 32
 
 
+def has_letter(text: bytes | None) -> bool:
+    """Whether a text has a letter. Fractions and raised digits are none, though patterns take them for word characters."""
+    return any(found[0].isalpha() for found in _LETTER_OR_NUMBER.finditer((text or b"").decode(errors="replace")))
+
+
 def _grams(text: bytes, size: int) -> Iterator[np.ndarray]:
     """Hashes of a text's n-grams of bytes, in pieces, without those of spaces alone."""
     for at in range(0, len(text), _PIECE_BYTES):
@@ -112,9 +117,10 @@ def fit_languages(
         "weight", F.col("usual") - (F.col("all") - F.col("usual")) / max(1, len(languages) - 1)
     )
     table = LanguageFilter(languages, np.zeros((1 << slot_bits, max(1, -(-len(languages) // 8))), dtype=np.uint8), gram)
-    for number, lang in enumerate(languages):
-        top = weights.where((F.col("lang") == lang) & (F.col("weight") > 0)).orderBy(F.desc("weight"), "gram").limit(grams)
-        table.add(number, np.array([row.gram for row in top.select("gram").collect()], dtype=np.int64).view(np.uint64))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("weight"), "gram"))
+    top = weights.where("weight > 0").withColumn("rank", rank).where(F.col("rank") <= grams).groupBy("lang").agg(F.collect_list("gram").alias("grams"))
+    for row in top.collect():
+        table.add(languages.index(row.lang), np.array(row.grams, dtype=np.int64).view(np.uint64))
     return table
 
 
@@ -140,7 +146,7 @@ def identify_languages(docs: DataFrame, languages: LanguageFilter, text_col: str
         names, scores = [], []
         for value in texts:
             text = value.as_py()
-            lettered = text and table.languages and _LETTER.search(text.decode(errors="replace"))
+            lettered = table.languages and has_letter(text)
             shares = table.shares(text, chance) if lettered else np.zeros(1)
             best = int(shares.argmax())
             names.append(table.languages[best] if lettered else UNKNOWN)

@@ -58,6 +58,7 @@ def compile_lexicon(entries: dict[bytes, list[int]]) -> np.ndarray:
     final = [False]
     same: dict[tuple, int] = {}
     path = [0]
+    none: dict[int, int] = {}
 
     def fold(depth: int) -> None:
         while len(path) > depth + 1:
@@ -65,6 +66,7 @@ def compile_lexicon(entries: dict[bytes, list[int]]) -> np.ndarray:
             known = same.setdefault((final[state], tuple(arcs[state].items())), state)
             if known != state:
                 arcs[parent][next(reversed(arcs[parent]))] = known
+                arcs[state] = none
 
     last = b""
     for word in words:

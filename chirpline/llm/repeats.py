@@ -32,7 +32,7 @@ from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, S
 
 from chirpline.llm.columns import with_arrow_columns
 from chirpline.llm.hashing import PIECE_BYTES, Fingerprints, sliding_min
-from chirpline.llm.storage import saved
+from chirpline.llm.storage import discard, saved
 
 #: What is known of a stretch: nothing yet, that its sample occurs elsewhere,
 #: or that all of it occurs earlier.
@@ -277,8 +277,9 @@ def without_repeats(
     for prefix in (max(1, length // 4), max(1, length * 7 // 8), length):
         places = _round(rest, prefix, length)
         found.append(places.where("repeated"))
-        if prefix < length:
-            rest = saved(_segments(rest, places.where("not repeated"), length))
+        last, rest = rest, saved(_segments(rest, places.where("not repeated"), length)) if prefix < length else None
+        if len(found) > 1:  # the first round reads the texts themselves, which are needed at the end
+            discard(last)
     repeated = found[0].union(found[1]).union(found[2])
     cut = _without(texts, repeated, length, whole_characters)
     return cut.select(F.col("doc").alias(doc_col), "removed", "kept", *(["carried.*"] if carried else []))

@@ -5,10 +5,15 @@ from __future__ import annotations
 import tempfile
 import uuid
 from functools import cache
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+#: Where the tables are that this process wrote.
+_WRITTEN: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
 @cache
 def _local_folder() -> str:
     return "file://" + tempfile.mkdtemp(prefix="run-")
@@ -36,4 +41,13 @@ def saved(df: DataFrame) -> DataFrame:
     """
     path = work_folder(df.sparkSession)
     df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _WRITTEN[table] = path
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Remove a table that ``saved`` returned, once nothing that is still to be computed reads it."""
+    spark = table.sparkSession
+    path = spark._jvm.org.apache.hadoop.fs.Path(_WRITTEN.pop(table))
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
