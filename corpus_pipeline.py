@@ -3,7 +3,8 @@
 Each stage takes ``(spark, docs, folder)``, works on all documents that the one
 before kept, and returns the columns of ``documents``; the last returns tokens.
 Nulls in any column pass through, and an empty table stays empty. Rows are told
-apart by numbers of their own, so identifiers may be null or occur again.
+apart by their content or by numbers of their own, so identifiers may be null or
+occur again.
 """
 
 from __future__ import annotations
@@ -36,11 +37,12 @@ def _numbered(docs: DataFrame) -> DataFrame:
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the first document of each group of near duplicates; those without an identifier come last."""
-    rows = _numbered(docs)
-    places = rows.select("row", F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("content"), "row").alias("place"))
+    # Rows are told apart by their content, so equal ones count once and need no copy with numbers.
+    rows = docs.withColumn("row", F.xxhash64(*(F.isnull(c) for c in COLUMNS), *COLUMNS))
+    places = rows.select("row", F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("content"), "row").alias("place")).distinct()
     groups = near_duplicates(rows, doc_col="row").select("row", "component_id")
     kept = groups.join(places, "row").groupBy("component_id").agg(F.min("place").alias("first")).select("first.row")
-    return rows.join(kept, "row", "left_semi").select(*COLUMNS)
+    return rows.join(kept, "row", "left_semi").dropDuplicates(["row"]).select(*COLUMNS)
 
 
 def no_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
