@@ -8,16 +8,18 @@ IDF weights, per-dimension minima and maxima.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import hashlib
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
+from pyspark import TaskContext
 from pyspark.ml.feature import (
     CountVectorizerModel,
     HashingTF,
     IDF,
     IDFModel,
     MinMaxScaler,
-    Word2Vec,
-    Word2VecModel,
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -46,6 +48,12 @@ W2V_WINDOW = 5
 W2V_MIN_COUNT = 0
 W2V_ITERATIONS = 1
 W2V_STEP = 0.025
+W2V_NEGATIVES = 5
+W2V_CHUNK = 1024
+W2V_MOVES = 16
+W2V_PARTITIONS = 32
+#: Rows of a common word are joined in so many places.
+W2V_SPREAD = 8
 SEED = 42
 
 VOCAB_SCHEMA = StructType(
@@ -153,38 +161,86 @@ def idf_table(spark: SparkSession, model: IDFModel) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
+def _move(vectors: np.ndarray, words: np.ndarray, changes: np.ndarray) -> None:
+    """Add the changes of one chunk to the words' vectors.
+
+    They all start from the same vectors, so those of a word that occurs often
+    would overshoot together; beyond ``W2V_MOVES`` of them, that many times their mean is added.
+    """
+    found, place, n = np.unique(words, return_inverse=True, return_counts=True)
+    total = np.zeros((len(found), vectors.shape[1]))
+    np.add.at(total, place, changes)
+    vectors[found] += total * np.minimum(1, W2V_MOVES / n)[:, None]
+
+
+def _skip_gram(batches: Iterator[pd.DataFrame], dim: int, seed: int) -> Iterator[pd.DataFrame]:
+    """Train on one part of the corpus, with vectors of its own.
+
+    A word starts from a vector drawn from the word itself, so that all parts
+    start alike and their results can be averaged.  Each pair of neighbours is
+    learned against ``W2V_NEGATIVES`` words drawn from the same rows.
+    """
+    part = TaskContext.get().partitionId()
+    draw = np.random.default_rng([seed, part])
+    places: dict[str, int] = {}
+    own, other, counts = np.zeros((0, dim)), np.zeros((0, dim)), np.zeros(0, dtype=np.int64)
+    for batch in batches:
+        lengths = batch["tokens"].map(len).to_numpy()
+        words = [w for row in batch["tokens"] for w in row]
+        if not words:
+            continue
+        known = len(places)
+        ids = np.array([places.setdefault(w, len(places)) for w in words])
+        fresh = [hashlib.blake2b(f"{seed}:{w}".encode(), digest_size=4 * dim).digest() for w in list(places)[known:]]
+        start = np.frombuffer(b"".join(fresh), dtype="<u4").reshape(-1, dim) / 2**32 - 0.5
+        own, other = np.concatenate([own, start / dim]), np.concatenate([other, np.zeros_like(start)])
+        counts = np.concatenate([counts, np.zeros(len(start), dtype=np.int64)]) + np.bincount(ids, minlength=len(places))
+        row = np.repeat(np.arange(len(lengths)), lengths)
+        reach = draw.integers(1, W2V_WINDOW + 1, len(ids))
+        pairs = []
+        for step in range(1, W2V_WINDOW + 1):
+            left = np.flatnonzero(row[step:] == row[:-step]) if step < len(row) else np.zeros(0, dtype=np.int64)
+            pairs += [np.stack([ids[i], ids[j]]) for i, j in ((left[reach[left] >= step], left[reach[left] >= step] + step),
+                                                              (left[reach[left + step] >= step] + step, left[reach[left + step] >= step]))]
+        both = draw.permutation(np.concatenate(pairs, axis=1), axis=1)
+        for at in range(0, both.shape[1], W2V_CHUNK):
+            word, near = both[:, at : at + W2V_CHUNK]
+            near = np.concatenate([near[:, None], ids[draw.integers(0, len(ids), (len(word), W2V_NEGATIVES))]], axis=1)
+            wanted = np.arange(near.shape[1]) == 0
+            slope = W2V_STEP * (wanted - 1 / (1 + np.exp(-np.einsum("id,ijd->ij", own[word], other[near]))))
+            change = np.einsum("ij,ijd->id", slope, other[near])
+            pulls = slope[:, :, None] * own[word][:, None]
+            _move(other, near.reshape(-1), pulls.reshape(-1, dim))
+            _move(own, word, change)
+    if places:
+        yield pd.DataFrame({"word": list(places), "part": part, "n": counts, "vec": list(own)})
+
+
 def fit_word2vec(
     docs: DataFrame,
     tokens: str,
     dim: int = W2V_DIM,
     min_count: int = W2V_MIN_COUNT,
     seed: int = SEED,
-    num_partitions: int | None = None,
-) -> Word2VecModel:
-    """Skip-gram word vectors (window 5, one iteration, step 0.025).
+    num_partitions: int = W2V_PARTITIONS,
+) -> DataFrame:
+    """``word, vec``: skip-gram word vectors (window 5, one iteration, step 0.025).
 
-    ``num_partitions`` spreads training over that many tasks; it defaults to
-    the session's parallelism, so the corpus is never trained in one task.
-    Results depend on it, so fix it for reproducible vectors.
+    The corpus is dealt into ``num_partitions`` parts, each trained by one task
+    on its own copy of the vectors; a word's copies are averaged by how often
+    each part has it.  So neither the corpus nor the vocabulary passes through
+    one task or the driver, and a rerun over the same partitions gives the same
+    vectors.
     """
-    parts = num_partitions or docs.sparkSession.sparkContext.defaultParallelism
-    w2v = Word2Vec(
-        vectorSize=dim,
-        minCount=min_count,
-        windowSize=W2V_WINDOW,
-        maxIter=W2V_ITERATIONS,
-        stepSize=W2V_STEP,
-        seed=seed,
-        numPartitions=parts,
-        inputCol=tokens,
-        outputCol="w2v_sum",
+    dealt = docs.select(F.col(tokens).alias("tokens")).where("tokens IS NOT NULL").repartition(num_partitions)
+    trained = dealt.sortWithinPartitions(F.xxhash64("tokens"), "tokens").mapInPandas(
+        lambda batches: _skip_gram(batches, dim, seed), "word string, part int, n bigint, vec array<double>"
     )
-    return w2v.fit(docs.select(tokens))
-
-
-def word_vectors(model: Word2VecModel) -> DataFrame:
-    """``word, vec array<double>`` of a fitted Word2Vec model."""
-    return model.getVectors().select("word", vector_to_array("vector").alias("vec"))
+    # Sums run in the order of the parts, since sums of doubles depend on it.
+    copies = trained.groupBy("word").agg(F.sum("n").alias("n"), F.array_sort(F.collect_list(F.struct("part", "n", "vec"))).alias("copies"))
+    zero = F.array(*[F.lit(0.0) for _ in range(dim)])
+    total = F.aggregate("copies", zero, lambda acc, c: F.zip_with(acc, c["vec"], lambda a, b: a + b * c["n"]))
+    return copies.where(F.col("n") >= min_count).select("word", F.transform(total, lambda x: x / F.col("n")).alias("vec"))
 
 
 def mean_word_vectors(
@@ -199,14 +255,17 @@ def mean_word_vectors(
 
     Tokens are exploded with their position, joined to ``vectors`` (word, vec)
     and summed back per row in token order, so rows with equal tokens get
-    exactly equal features.  Repeats count; a row with no such token gets
+    exactly equal features.  Each vector is there ``W2V_SPREAD`` times, so that
+    the rows of a common word meet it in several tasks.  Repeats count; a row with no such token gets
     zeros.
     """
     rows = df.select(*keep, F.col(tokens).alias("_t")).withColumn(
         "_rid", F.monotonically_increasing_id()
     )
     exploded = rows.select("_rid", *keep, F.posexplode_outer("_t").alias("_pos", "word"))
-    joined = exploded.join(vectors, on="word", how="left")
+    spread = F.pmod("_rid", F.lit(W2V_SPREAD))
+    copies = vectors.withColumn("_place", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(W2V_SPREAD - 1).cast("bigint"))))
+    joined = exploded.withColumn("_place", spread).join(copies, ["word", "_place"], "left")
     zero = F.array(*[F.lit(0.0) for _ in range(dim)])
     grouped = joined.groupBy("_rid", *keep).agg(
         F.array_sort(

@@ -182,3 +182,19 @@ def test_mean_word_vectors(spark):
     got = {r["k"]: r["m"] for r in V.mean_word_vectors(rows, "t", vectors, "m", ["k"]).collect()}
     assert got[1] == pytest.approx([5 / 3, 2.0, 7 / 3])
     assert got[2] == [0.0, 0.0, 0.0] and got[3] == [0.0, 0.0, 0.0]
+
+
+def test_word_vectors_are_the_same_in_a_rerun(spark):
+    # Made-up documents of two topics, many of them copies of each other.
+    topics = ["love great happy movie song".split(), "hate awful angry rain cold".split()]
+    rows = [([topics[i % 2][(i * k) % 5] for k in range(1, 9)],) for i in range(3000)] + [(None,), ([],)]
+    docs = spark.createDataFrame(rows, "t array<string>").repartition(6)
+    first, again = ({r.word: r.vec for r in V.fit_word2vec(docs, "t", dim=8, num_partitions=4).collect()} for _ in range(2))
+    assert first == again and set(first) == {w for topic in topics for w in topic}
+    assert "love" not in {r.word for r in V.fit_word2vec(docs.limit(2), "t", min_count=100).collect()}
+
+    def cosine(a, b):
+        size = lambda v: sum(x * x for x in v) ** 0.5
+        return sum(x * y for x, y in zip(first[a], first[b])) / size(first[a]) / size(first[b])
+
+    assert cosine("love", "happy") > cosine("love", "angry") and cosine("hate", "cold") > cosine("cold", "great")
