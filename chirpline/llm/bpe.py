@@ -49,28 +49,15 @@ def _worker_lexicon(name: str) -> Lexicon:
     return Lexicon(np.load(SparkFiles.get(name), mmap_mode="r"))
 
 
-def _encoded(tokenizer: Tokenizer, words: list[bytes]) -> list[list[int]]:
-    """The ids of many words, with one normalisation for all and one merge for each different part."""
-    special = [x.content for x in tokenizer.get_added_tokens_decoder().values()]
-    parts: dict[str, list[int]] = {}
-    found: list[list[int]] = []
+def _encoded(tokenizer: Tokenizer, words: list[bytes]) -> list[bytes]:
+    """The ids of each word as little-endian unsigned 32-bit integers, many words at a time."""
+    found: list[bytes] = []
     for at in range(0, len(words), 2000):
         own = [w.decode() for w in words[at : at + 2000]]
-        text = tokenizer.normalizer.normalize_str(" ".join(own)) if tokenizer.normalizer else " ".join(own)
-        plain = text.split(" ")
-        if len(plain) != len(own) or any(x in y for x in special for y in (text, " ".join(own))):
-            found += [x.ids for x in tokenizer.encode_batch_fast(own, add_special_tokens=False)]
-            continue
-        ids: list[list[int]] = [[] for _ in own]
-        word, end = 0, len(plain[0])
-        for part, (start, _) in tokenizer.pre_tokenizer.pre_tokenize_str(text):
-            while start >= end:
-                word += 1
-                end += len(plain[word]) + 1
-            if part not in parts:
-                parts[part] = [x.id for x in tokenizer.model.tokenize(part)]
-            ids[word] += parts[part]
-        found += ids
+        coded = tokenizer.encode(own, is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(coded.ids, dtype="<u4")
+        ends = np.searchsorted(np.array(coded.word_ids, dtype=np.int64), np.arange(len(own)), side="right")
+        found += [x.tobytes() for x in np.split(ids, ends[:-1])]
     return found
 
 
@@ -116,7 +103,8 @@ def encode_texts(
     with open(tokenizer_path, encoding="utf-8") as file:
         definition = file.read()
     words = frequent_words(docs, text_col, lexicon_size)
-    table = compile_lexicon(dict(zip(words, _encoded(_tokenizer(definition), words), strict=True)))
+    ids = (np.frombuffer(x, dtype="<u4").tolist() for x in _encoded(_tokenizer(definition), words))
+    table = compile_lexicon(dict(zip(words, ids, strict=True)))
     name = f"lexicon-{uuid.uuid4().hex}.npy"
     path = os.path.join(os.path.realpath(tempfile.mkdtemp(prefix="run-")), name)
     np.save(path, table)
@@ -127,16 +115,14 @@ def encode_texts(
         numbers = lexicon.numbers(words).tolist()
         found = {w: lexicon.ids(n).astype("<u4").tobytes() for w, n in zip(words, numbers, strict=True) if n >= 0}
         rest = [w for w in words if w not in found]
-        for word, ids in zip(rest, _encoded(_worker_tokenizer(definition), rest), strict=True):
-            found[word] = np.array(ids, dtype="<u4").tobytes()
-        return found
+        return found | dict(zip(rest, _encoded(_worker_tokenizer(definition), rest), strict=True))
 
     def encode(texts: pa.Array) -> list[pa.Array]:
         split = [(x.as_py() or b"").split() for x in texts]
         ids = ids_of(list(set().union(*split)))
         return [pa.array([b"".join(map(ids.__getitem__, own)) for own in split], pa.binary())]
 
-    return with_arrow_columns(docs, F.col(text_col).cast("binary"), [StructField(tokens_col, BinaryType())], encode)
+    return with_arrow_columns(docs, F.col(text_col).cast("binary"), [StructField(tokens_col, BinaryType())], encode, 8 << 20)
 
 
 def decode_tokens(docs: DataFrame, tokenizer_path: str, tokens_col: str = "tokens", text_col: str = "decoded") -> DataFrame:

@@ -24,10 +24,12 @@ def slices(values: pa.Array, most: int = 4 << 20) -> Iterator[tuple[int, int]]:
 
 
 def with_arrow_columns(
-    docs: DataFrame, source: Column, added: list[StructField], function: Callable[[pa.Array], list[pa.Array]]
+    docs: DataFrame, source: Column, added: list[StructField], function: Callable[[pa.Array], list[pa.Array]], most: int = 4 << 20
 ) -> DataFrame:
     """Keep the columns of ``docs`` and add those that ``function`` makes of the values of ``source``.
 
+    It gets up to ``most`` bytes at a time, or one value.
+
     Columns that have the name of an added one are replaced.
     """
     names = {field.name for field in added}
@@ -35,7 +37,7 @@ def with_arrow_columns(
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, length in slices(batch.column(batch.num_columns - 1)):
+            for start, length in slices(batch.column(batch.num_columns - 1), most):
                 part = batch.slice(start, length)
                 columns = part.columns[:-1] + function(part.column(part.num_columns - 1))
                 yield pa.record_batch(columns, names=[*batch.schema.names[:-1], *(field.name for field in added)])

@@ -24,6 +24,16 @@ def test_false_positives_are_corrected(spark):
     assert fitted.shares(b"abcd efgh", chance).tolist()[0] == 1
 
 
+def test_filter_equals_plain_sets(spark):
+    rows = [("the house and the garden", "en"), ("das haus und der garten", "de"), ("la maison et le jardin", "fr")]
+    fitted = fit_languages(spark.createDataFrame(rows, "text string, lang string"))
+    grams = {lang: {f" {text} "[i : i + 4] for i in range(len(text) - 1)} for text, lang in rows}
+    for text in ("the garden and das haus", "le jardin der maison", "et la"):
+        own = [f" {text} "[i : i + 4] for i in range(len(text) - 1)]
+        shares = fitted.shares(text.encode(), fitted.chance())
+        assert all(abs(share - sum(g in grams[lang] for g in own) / len(own)) < 0.001 for lang, share in zip(fitted.languages, shares))
+
+
 def test_odd_rows(spark):
     rows = [(1, "the house and the garden", "en", "a"), (2, "das Haus und der Garten", "de", None), (3, None, "de", None),
             (4, "", "en", "b"), (5, "123 !! ___", None, "c"), (None, "the the the", None, "d"), (6, "und " * 300_000, "de", "d"), (6, "Ж", None, "e")]
@@ -46,6 +56,6 @@ def test_rare_languages_are_learned_from_large_tables(spark):
 
 
 def test_lettered_texts_always_get_a_language(spark):
-    docs = spark.createDataFrame([("the house and the garden", "en"), ("A", None), ("Ж", None), ("7", None)], "text string, lang string")
+    docs = spark.createDataFrame([("the house and the garden", "en"), ("A", None), ("Ж", None), ("7", None), ("½ ²", None)], "text string, lang string")
     found = {r.text: (r.lang_pred, r.score) for r in identify_languages(docs, fit_languages(docs)).collect()}
-    assert found["A"] == found["Ж"] == ("en", 0) and found["7"] == ("und", 0)
+    assert found["A"] == found["Ж"] == ("en", 0) and found["7"] == found["½ ²"] == ("und", 0)
