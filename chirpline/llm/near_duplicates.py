@@ -1,17 +1,18 @@
 """Near-duplicate documents by b-bit MinHash.
 
 Each document's set of word shingles gets a few hundred minima under random
-hash functions. Sets that agree in all minima of a band become candidates. Of
-a candidate's minima only the low bits are kept, packed into machine words:
-counting equal bits, less those that agree by chance, estimates the similarity
-of two sets, and pairs that come near the threshold are confirmed on the full
-sets.
+hash functions. Of these only the low bits are kept, packed into machine words
+and stored as the set's signature. Sets that agree in all minima of a band meet
+in a bucket, where only signatures are compared: counting equal bits, less those
+that agree by chance, estimates the similarity of two sets. Texts move only for
+groups of sets whose estimates come near the threshold, to be confirmed on the
+full sets.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from chirpline.llm.graph import components
 from chirpline.llm.hashing import mix, shingle_fingerprints, word_fingerprints
-from chirpline.llm.storage import saved
+from chirpline.llm.storage import discard, saved
 
 _UPPER_TO_LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 
@@ -34,15 +35,15 @@ class MinHash:
     ``percent``: least similarity, the size of the intersection of two sets
     over that of their union. ``bands`` times ``rows`` minima are taken: of
     pairs right at 85 percent, the defaults miss fewer than one in 10**8.
-    ``bits`` low bits of each minimum are compared. ``block`` documents at
-    most meet as many others in one task.
+    ``bits`` low bits of each minimum are compared. About ``block`` texts meet
+    as many others in one task, and eight times as many signatures.
     """
 
     shingle: int = 5
     percent: int = 80
     bands: int = 40
     rows: int = 6
-    bits: int = 2
+    bits: int = 4
     block: int = 512
 
     def shingles(self, text: bytes | None) -> np.ndarray:
@@ -81,6 +82,18 @@ class MinHash:
         chance = 0.5**self.bits
         return (1 - unequal / (self.bands * self.rows) - chance) / (1 - chance)
 
+    def possible(self, one: np.void, others: np.ndarray) -> np.ndarray:
+        """Which of the other sketches may reach the threshold, by their sizes and signatures."""
+        sizes, size = others["size"], one["size"]
+        alike = 100 * np.minimum(sizes, size) >= self.percent * np.maximum(sizes, size)
+        return alike & (self.estimates(one["signature"], others["signature"]) >= self.least_estimate)
+
+    @property
+    def sketch_type(self) -> np.dtype:
+        """What is stored of a set: its identifier, its size and its signature."""
+        words = -(-self.bands * self.rows // 64)
+        return np.dtype([("set_id", np.int64), ("size", np.int64), ("signature", np.uint64, (self.bits, words))])
+
     @property
     def least_estimate(self) -> float:
         """Six standard deviations below the threshold: what lies lower needs no confirmation."""
@@ -94,70 +107,113 @@ def _set_id(shingles: np.ndarray) -> int:
 
 
 def _sketches(rule: MinHash, docs: DataFrame) -> DataFrame:
-    """Set size, identifier of the set and band keys for each document; no identifier without words."""
-    schema = pa.schema([("doc", pa.int64()), ("n_shingles", pa.int64()), ("set_id", pa.int64()), ("keys", pa.list_(pa.int64()))])
+    """Set size, identifier of the set, sketch and band keys for each document; only the size without words."""
+    schema = pa.schema([("doc", pa.int64()), ("n_shingles", pa.int64()), ("set_id", pa.int64()), ("sketch", pa.binary()), ("keys", pa.list_(pa.int64()))])
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, sets, keys = [], [], []
+            rows = []
             for text in batch.column("text"):
                 shingles = rule.shingles(text.as_py())
-                sizes.append(len(shingles))
-                sets.append(_set_id(shingles) if len(shingles) else None)
-                keys.append(rule.band_keys(rule.minima(shingles)) if len(shingles) else None)
-            yield pa.record_batch([batch.column("doc"), pa.array(sizes), pa.array(sets, pa.int64()), pa.array(keys, schema.field("keys").type)], schema=schema)
+                if not len(shingles):
+                    rows.append((0, None, None, None))
+                    continue
+                minima, set_id = rule.minima(shingles), _set_id(shingles)
+                packed = np.array([(set_id, len(shingles), rule.signature(minima))], rule.sketch_type).tobytes()
+                rows.append((len(shingles), set_id, packed, rule.band_keys(minima)))
+            columns = [pa.array([row[i] for row in rows], field.type) for i, field in enumerate(list(schema)[1:])]
+            yield pa.record_batch([batch.column("doc"), *columns], schema=schema)
 
-    return docs.mapInArrow(sketch, "doc long, n_shingles long, set_id long, keys array<long>")
+    return docs.mapInArrow(sketch, "doc long, n_shingles long, set_id long, sketch binary, keys array<long>")
 
 
-def _candidate_links(sets: DataFrame) -> DataFrame:
-    """Tie all sets of a band's bucket to the smallest one in it."""
-    keyed = sets.select("set_id", F.explode("keys").alias("key"))
-    shared = keyed.groupBy("key").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("last")).where("hub < last")
-    return keyed.join(shared.drop("last"), "key").where("set_id > hub").select("set_id", "hub").distinct()
+def _meetings(members: DataFrame) -> DataFrame:
+    """Let each block of a bucket (``blocks`` in all) meet each other one, and itself.
 
+    Returns one row per meeting, with the sketches of both blocks as ``left``
+    and ``right``; the latter is empty where a block meets itself.
+    """
+    met = members.withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks")).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    second = F.col("block") > F.col("other")
+    return met.groupBy("key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")).agg(
+        F.collect_list(F.when(~second, F.col("sketch"))).alias("left"), F.collect_list(F.when(second, F.col("sketch"))).alias("right")
+    )
 
-def _confirmed(rule: MinHash, table: pa.Table) -> pa.Table:
-    """Links among the documents of one block, or between those of two.
 
-    Sets that other links of this task join already are not tied again, so
-    there are fewer links than documents.
+def _forest(left: int, right: int, near: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[tuple[int, int]]:
+    """Links that tie together what is near, fewer than there are members.
+
+    Members are numbered, those of the left block first. ``near`` tells which
+    of some members are near one; it is asked only for those that no link ties
+    to it yet. With members on the right, only links between the sides count.
     """
-    sides, sets = {}, {}
-    for text, set_id, side in zip(*(table.column(c) for c in ("text", "set_id", "side")), strict=True):
-        shingles = rule.shingles(text.as_py())
-        if _set_id(shingles) == set_id.as_py():  # else another row has the same doc
-            sets[set_id.as_py()], sides[set_id.as_py()] = shingles, side.as_py()
-    ids = sorted(sets, key=lambda x: (sides[x], x))
-    second = sum(sides[x] == 0 for x in ids)
-    across = 0 < second < len(ids)
-    signatures = np.array([rule.signature(rule.minima(sets[x])) for x in ids])
-    root = np.arange(len(ids))
-    links: list[tuple[int, int]] = []
-    for i in range(second if across else len(ids)):
-        start = second if across else i + 1
-        near = start + np.flatnonzero(rule.estimates(signatures[i], signatures[start:]) >= rule.least_estimate)
-        near = near[root[near] != root[i]]
-        if not len(near):
-            continue
-        own, others = sets[ids[i]], [sets[ids[j]] for j in near]
-        sizes = np.array([len(x) for x in others])
-        joined = np.concatenate(others)
-        at = np.minimum(np.searchsorted(own, joined), len(own) - 1)
-        both = np.add.reduceat(own[at] == joined, np.cumsum(sizes) - sizes, dtype=np.int64)
-        for j in near[100 * both >= rule.percent * (len(own) + sizes - both)]:
+    root = np.arange(left + right)
+    for i in range(left):
+        start = left if right else i + 1
+        apart = start + np.flatnonzero(root[start:] != root[i])
+        for j in near(i, apart) if len(apart) else ():
             if root[i] != root[j]:
-                links.append((ids[i], ids[j]))
+                yield i, j
                 root[root == root[j]] = root[i]
-    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+
+def _estimated_links(rule: MinHash, sets: DataFrame) -> DataFrame:
+    """Tie sets that share a band's bucket and whose signatures come near the threshold."""
+    keyed = sets.select("set_id", F.explode("keys").alias("key"))
+    # Written, so that the join can split the rows of a very common key.
+    shared = saved(keyed.groupBy("key").agg(F.ceil(F.count("*") / (8 * rule.block)).alias("blocks"), F.count("*").alias("n")).where("n > 1").drop("n"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            links = []
+            for sides in zip(batch.column("left"), batch.column("right"), strict=True):
+                left, right = (side.as_py() for side in sides)
+                met = np.frombuffer(b"".join(left + right), rule.sketch_type)
+                pairs = _forest(len(left), len(right), lambda i, others: others[rule.possible(met[i], met[others])])
+                links += [(met["set_id"][i], met["set_id"][j]) for i, j in pairs]
+            yield pa.record_batch([pa.array([link[side] for link in links], pa.int64()) for side in (0, 1)], names=["a", "b"])
+
+    # Sketches join late: most keys belong to one set alone.
+    members = keyed.join(shared, "key").join(sets.select("set_id", "sketch"), "set_id")
+    links = saved(_meetings(members).select("left", "right").mapInArrow(compare, "a long, b long").distinct())
+    discard(shared)
+    return links
+
+
+def _confirmed(rule: MinHash, table: pa.Table) -> pa.Table:
+    """Links among the documents of one block, or between those of two."""
+    table = table.sort_by("side")
+    sets, sketches, sides = [], [], []
+    for text, sketch, side in zip(*(table.column(c) for c in ("text", "sketch", "side")), strict=True):
+        shingles, kept = rule.shingles(text.as_py()), np.frombuffer(sketch.as_py(), rule.sketch_type)
+        if _set_id(shingles) == kept["set_id"][0]:  # else another row has the same doc
+            sets.append(shingles)
+            sketches.append(kept)
+            sides.append(side.as_py())
+    met = np.concatenate([np.zeros(0, rule.sketch_type), *sketches])
+
+    def near(i: int, others: np.ndarray) -> np.ndarray:
+        others = others[rule.possible(met[i], met[others])]
+        if not len(others):
+            return others
+        own, sizes = sets[i], met["size"][others]
+        joined = np.concatenate([sets[j] for j in others])
+        at = np.minimum(np.searchsorted(own, joined), len(own) - 1)
+        both = np.add.reduceat(own[at] == joined, np.cumsum(sizes) - sizes, dtype=np.int64)
+        return others[100 * both >= rule.percent * (len(own) + sizes - both)]
+
+    right = sum(sides)
+    across = table.column("low")[0] != table.column("high")[0]
+    links = list(_forest(len(sets) - right, right, near)) if right or not across else []
+    return pa.table({name: pa.array([met["set_id"][link[side]] for link in links], pa.int64()) for side, name in enumerate("ab")})
 
 
 def _confirmed_links(rule: MinHash, docs: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
-    """Compare the sets of each candidate group, a block of them with another at a time."""
+    """Compare the full sets of each group, a block of them with another at a time."""
     blocks = groups.groupBy("component").agg(F.ceil(F.count("*") / rule.block).cast("int").alias("blocks"))
     members = (
         groups.join(blocks, "component")
-        .join(sets.select(F.col("set_id").alias("node"), "doc"), "node")
+        .join(sets.select(F.col("set_id").alias("node"), "doc", "sketch"), "node")
         .withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
     )
     tiles = (
@@ -168,7 +224,7 @@ def _confirmed_links(rule: MinHash, docs: DataFrame, sets: DataFrame, groups: Da
             F.least("block", "other").alias("low"),
             F.greatest("block", "other").alias("high"),
             (F.col("block") > F.col("other")).cast("int").alias("side"),
-            F.col("node").alias("set_id"),
+            "sketch",
             "text",
         )
     )
@@ -185,13 +241,14 @@ def near_duplicates(docs: DataFrame, rule: MinHash = MinHash(), doc_col: str = "
     identifier stays null and is never kept for its group unless it stands
     alone. Other columns of ``docs`` play no part.
 
-    Copies with equal sets count as one from the start, and large groups are
-    compared block by block in separate tasks.
+    Copies with equal sets count as one from the start, and large buckets and
+    groups are compared block by block in separate tasks. Texts that share
+    boilerplate meet as sketches of 144 bytes.
     """
     docs = docs.select(F.col(doc_col).cast("long").alias("doc"), F.col(text_col).cast("binary").alias("text"))
     sketches = saved(_sketches(rule, docs))
-    sets = saved(sketches.where("set_id is not null and doc is not null").groupBy("set_id").agg(F.min("doc").alias("doc"), F.first("keys").alias("keys")))
-    groups = components(_candidate_links(sets))
+    sets = saved(sketches.where("set_id is not null and doc is not null").groupBy("set_id").agg(F.min("doc").alias("doc"), F.first("sketch").alias("sketch"), F.first("keys").alias("keys")))
+    groups = components(_estimated_links(rule, sets))
     found = components(_confirmed_links(rule, docs, sets, groups))
     first = sets.join(found.withColumnRenamed("node", "set_id"), "set_id", "left").select(
         "set_id", F.coalesce("component", "set_id").alias("component"), "doc"
@@ -199,6 +256,6 @@ def near_duplicates(docs: DataFrame, rule: MinHash = MinHash(), doc_col: str = "
     smallest = first.groupBy("component").agg(F.min("doc").alias("component_id"))
     placed = first.join(smallest, "component").select("set_id", "component_id")
     component = F.coalesce("component_id", "doc")
-    return sketches.drop("keys").join(placed, "set_id", "left").select(
+    return sketches.drop("keys", "sketch").join(placed, "set_id", "left").select(
         F.col("doc").alias(doc_col), "n_shingles", component.alias("component_id"), F.equal_null(component, "doc").alias("kept")
     )

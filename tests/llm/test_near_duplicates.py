@@ -5,6 +5,7 @@ import random
 
 import pytest
 
+from chirpline.llm import near_duplicates as operator
 from chirpline.llm.near_duplicates import MinHash, near_duplicates
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -50,6 +51,19 @@ def test_equals_a_comparison_of_all_pairs(spark, block):
     assert found(docs, rule) == brute_force(rows, 3, 85)
 
 
+def test_boilerplate_moves_no_texts(spark, monkeypatch):
+    """Texts that share half of their words meet in many buckets, but hardly any reaches the comparison of full sets."""
+    draw = random.Random(9)
+    shared = " ".join(f"b{i}" for i in range(130))
+    rows = [(i, shared + " " + " ".join(f"w{draw.randrange(10**6)}" for _ in range(60))) for i in range(1500)]
+    rows.append((5000, rows[7][1] + " end"))
+    moved, confirm = [], operator._confirmed_links
+    monkeypatch.setattr(operator, "_confirmed_links", lambda rule, docs, sets, groups: (moved.append(groups.count()), confirm(rule, docs, sets, groups))[1])
+    result = found(spark.createDataFrame(rows, "doc_id long, text string"), MinHash(block=32))
+    assert {i: r[1] for i, r in result.items()} == {i: i for i, _ in rows} | {5000: 7}
+    assert 2 <= moved[0] < 75
+
+
 def test_equals_all_pairs_on_odd_tables(spark):
     docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "documents.parquet"))
     rows = [(r.doc_id, r.text) for r in docs.collect()]
