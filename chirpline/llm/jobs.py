@@ -114,7 +114,7 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write all pages into WARC archives and report what the archives say of each."""
     archives = write_archives(_table(spark, folder, "pages"), work_folder(spark))
-    page = lambda name: F.regexp_extract(name, r"^<urn:page:(.*)>$", 1).cast("long")
+    page = lambda name: F.regexp_extract(name, r"^<urn:page:(.*)>$", 1).try_cast("long")
     records = read_chunks(archives, with_data=False).groupBy("archive", "offset").agg(
         *(F.first(c).alias(c) for c in ("record_id", "record_type", "refers_to", "payload_bytes")),
         F.max_by("digest", "chunk").alias("payload_digest"),

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chirpline.llm.storage import saved
@@ -23,25 +23,46 @@ _BUCKET = "ids binary, lengths binary, vectors binary, dim int, longest double"
 #: From this cosine on, coordinates rule out more than lengths do.
 _BY_COORDINATES = 0.5
 _COORDINATES = 3
+#: Up to so many buckets give each query its first score to beat.
+_FIRST = 16
 
 
 def _buckets(vectors: DataFrame, size: int) -> DataFrame:
-    """Pack vectors of one dimension and similar length, longest first, into rows."""
+    """Pack vectors of one dimension and similar length, longest first, into rows; copies count once."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
         for batch in batches:
             dims = batch.column("dim").to_numpy()
             cuts = [0, *(np.flatnonzero(dims[1:] != dims[:-1]) + 1), len(dims)]
             for start, stop in zip(cuts[:-1], cuts[1:], strict=True):
-                for at in range(start, stop, size):
-                    part = batch.slice(at, min(size, stop - at))
-                    lengths = np.sqrt(part.column("squares").to_numpy())
-                    row = (part.column("id").to_numpy(), lengths, part.column("vector").flatten().to_numpy())
-                    columns = [pa.array([x.tobytes()], pa.binary()) for x in row]
-                    yield pa.record_batch([*columns, pa.array([dims[at]], pa.int32()), pa.array([lengths[0]])], names=["ids", "lengths", "vectors", "dim", "longest"])
+                part = batch.slice(start, stop - start)
+                ids, lengths = part.column("id").to_numpy(), np.sqrt(part.column("squares").to_numpy())
+                rows = part.column("vector").flatten().to_numpy().reshape(len(ids), dims[start])
+                new = np.ones(len(ids), dtype=bool)
+                new[1:] = (ids[1:] != ids[:-1]) | (rows[1:] != rows[:-1]).any(axis=1)
+                new[0] = last is None or last[0] != ids[0] or not np.array_equal(last[1], rows[0])
+                last = ids[-1], rows[-1]
+                ids, lengths, rows = ids[new], lengths[new], rows[new]
+                for at in range(0, len(ids), size):
+                    columns = [pa.array([x[at : at + size].tobytes()], pa.binary()) for x in (ids, lengths, rows)]
+                    yield pa.record_batch([*columns, pa.array([dims[start]], pa.int32()), pa.array([lengths[at]])], names=["ids", "lengths", "vectors", "dim", "longest"])
 
-    sorted_ = vectors.repartitionByRange("dim", F.desc("squares"), "id").sortWithinPartitions("dim", F.desc("squares"), "id")
-    return saved(sorted_.mapInArrow(pack, _BUCKET))
+    order = ("dim", F.desc("squares"), "id")
+    return saved(vectors.repartitionByRange(*order).sortWithinPartitions(*order, "vector").mapInArrow(pack, _BUCKET))
+
+
+def _longest(buckets: DataFrame, size: int) -> DataFrame:
+    """One row per dimension with its longest vectors: ``size`` or more, where its ``_FIRST`` longest buckets hold as many."""
+    order = Window.partitionBy("dim").orderBy(F.desc("longest"), "ids")
+    before = F.sum(F.octet_length("ids") / 8).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    top = buckets.withColumn("place", F.row_number().over(order)).where(F.col("place") <= _FIRST).withColumn("before", before)
+    parts = top.where(F.coalesce("before", F.lit(0)) < size).groupBy("dim").agg(F.sort_array(F.collect_list(F.struct("place", "longest", "ids", "lengths", "vectors"))).alias("parts"))
+
+    def joined(name: str) -> Column:
+        return F.aggregate("parts", F.lit(b""), lambda start, part: F.concat(start, part[name])).alias(name)
+
+    return parts.select("dim", F.col("parts")[0]["longest"].alias("longest"), *(joined(name) for name in ("ids", "lengths", "vectors")))
 
 
 def _products(left: np.ndarray, right: np.ndarray, bound: float) -> np.ndarray:
@@ -112,8 +133,13 @@ def largest_products(queries: DataFrame, vectors: DataFrame, k: int = 20, bucket
     with a null in them, take no part. Only vectors of one length are
     compared. Products beyond the range of a long are cut to it.
 
+    Equal rows count once. Different vectors under one id are results of their
+    own; as queries, they ask together for the ``k`` best of their results.
+
     Every query meets every bucket, both packed into blocks; a first pass over
-    one bucket of the longest vectors gives each query a score to beat.
+    the longest vectors gives each query a score to beat. Buckets are dealt
+    over the session's number of shuffle partitions, each with a copy of the
+    queries, so that the work spreads although most vectors have one dimension.
     """
     squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
     usable = F.col("id").isNotNull() & F.col("vector").isNotNull() & ~F.exists("vector", lambda x: x.isNull())
@@ -122,7 +148,7 @@ def largest_products(queries: DataFrame, vectors: DataFrame, k: int = 20, bucket
         for df, size in ((vectors, bucket), (queries, bucket // 4))
     ]
     buckets, asked = packed[0], packed[1].select(*(F.col(c).alias(f"q_{c}") for c in ("ids", "lengths", "vectors", "dim")))
-    longest = buckets.groupBy("dim").agg(F.max_by(F.struct("ids", "lengths", "vectors", "longest"), "longest").alias("first")).select("dim", "first.*")
+    longest = saved(_longest(buckets, bucket))
 
     def first_floors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -151,8 +177,11 @@ def largest_products(queries: DataFrame, vectors: DataFrame, k: int = 20, bucket
                 found = _best(k, row, np.frombuffer(row["floors"], np.int64))
                 yield pa.record_batch([pa.array(x) for x in found], names=["query_id", "id", "score"])
 
-    # One row for each block of queries and bucket; spread them over the tasks.
-    pairs = buckets.join(asked, F.col("q_dim") == F.col("dim")).drop("q_dim")
+    # One row for each block of queries and bucket.
+    deals = int(buckets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = buckets.withColumn("deal", F.pmod(F.xxhash64("ids"), F.lit(deals)))
+    copied = asked.withColumn("q_deal", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(deals - 1).cast("long"))))
+    pairs = dealt.join(copied, (F.col("q_dim") == F.col("dim")) & (F.col("q_deal") == F.col("deal"))).drop("q_dim", "deal", "q_deal")
     results = pairs.mapInArrow(search, "query_id long, id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return results.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")

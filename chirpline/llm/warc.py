@@ -20,7 +20,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chirpline.llm.storage import saved
+from chirpline.llm.storage import discard, saved
 
 _REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _CHUNKS = pa.schema(
@@ -45,7 +45,7 @@ def _record(page: dict, date: str) -> Iterator[bytes]:
     lines = [
         "WARC/1.1",
         f"WARC-Type: {'revisit' if revisit else 'response'}",
-        f"WARC-Record-ID: <urn:page:{page['page']}>",
+        f"WARC-Record-ID: <urn:page:{'' if page['page'] is None else page['page']}>",
         f"WARC-Date: {date}",
         f"WARC-Target-URI: {_header_value(page['uri'] or '')}",
         f"WARC-Payload-Digest: sha1:{_digest(hashlib.sha1(payload))}",
@@ -66,19 +66,21 @@ def write_archives(
     """Write one record per page into gzipped archives in a shared folder.
 
     Of pages with equal payloads of ``dedup_from`` bytes or more, the one with
-    the largest identifier holds the payload. A null payload is empty. Returns
+    the largest identifier holds the payload; if several rows are that page,
+    each does. A page without an identifier refers to it like others, or holds
+    the payload where no page with that payload has one. Its record is named
+    ``<urn:page:>``. An identifier may stand for several payloads. A null
+    payload is empty. Returns
     the ``archive`` paths that finished tasks wrote; files that lost tasks leave
     behind are not among them. ``folder`` is a URI that pyarrow can open.
     """
-    pages = pages.select(F.col(id_col).alias("page"), F.col(uri_col).cast("string").alias("uri"), F.coalesce(F.col(payload_col).cast("binary"), F.lit(b"")).alias("payload"))
-    prints = pages.select("page", F.sha1("payload").alias("sha1"), F.octet_length("payload").alias("size"))
-    holders = prints.groupBy("sha1", "size").agg(F.max("page").alias("holder"))
-    revisits = (
-        prints.join(holders, ["sha1", "size"])
-        .where((F.col("page") < F.col("holder")) & (F.col("size") >= dedup_from))
-        .select(F.col("page").alias("later"), F.col("holder").alias("refers_to"))
-        .distinct()
-    )
+    payload = F.coalesce(F.col(payload_col).cast("binary"), F.lit(b""))
+    pages = pages.select(F.col(id_col).alias("page"), F.col(uri_col).cast("string").alias("uri"), payload.alias("payload"))
+    prints = pages.select("page", F.sha1("payload").alias("sha1"), F.octet_length("payload").alias("size")).where(F.col("size") >= dedup_from)
+    # Written, so that the join can split the rows of a very common payload.
+    holders = saved(prints.groupBy("sha1", "size").agg(F.max("page").alias("refers_to"), F.count("*").alias("n")).where("n > 1 and refers_to is not null").drop("n"))
+    later = prints.join(holders, ["sha1", "size"]).where(~F.equal_null("page", "refers_to"))
+    revisits = later.select(F.col("page").alias("later"), F.col("sha1").alias("digest"), "refers_to").distinct()
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,8 +103,11 @@ def write_archives(
             out.close()
             yield pa.record_batch([[f"{folder}/{name}"]], names=["archive"])
 
-    joined = pages.join(revisits, F.col("page") == F.col("later"), "left").drop("later")
-    return saved(joined.mapInArrow(write, "archive string"))
+    same = F.equal_null("page", "later") & (F.sha1("payload") == F.col("digest"))
+    joined = pages.join(revisits, same, "left").select("page", "uri", "payload", "refers_to")
+    archives = saved(joined.mapInArrow(write, "archive string"))
+    discard(holders)
+    return archives
 
 
 def _headers(stream) -> dict[str, str]:

@@ -31,3 +31,31 @@ def test_empty_tables(spark):
     vectors = spark.createDataFrame([(1, [1, 2]), (2, [1, 2])], "id long, vector array<long>")
     assert largest_products(vectors.limit(0), vectors).count() == 0
     assert largest_products(vectors, vectors.limit(0)).count() == 0
+
+
+def test_repeated_ids(spark):
+    """Copies count once; other vectors of the same id are results of their own, and join in as queries."""
+    rows = [(1, [3, 0]), (1, [3, 0]), (2, [2, 1]), (2, [2, 1]), (2, [1, 9]), (3, [1, 1])] * 3
+    vectors = spark.createDataFrame(rows, "id long, vector array<long>")
+    found = largest_products(vectors.where("id < 3"), vectors, 3)
+    assert sorted(map(tuple, found.collect())) == [(1, 1, 2, 6), (1, 2, 2, 3), (1, 3, 3, 3), (2, 1, 3, 10), (2, 2, 1, 6), (2, 3, 1, 3)]
+
+
+def test_spreads_without_broadcasts(spark):
+    """With every join a shuffle, the buckets of one dimension meet the queries in several tasks, with the same results."""
+    rows = [(i, [i % 91 - 45, i % 17, i % 5]) for i in range(3000)]
+    vectors = spark.createDataFrame(rows, "id long, vector array<long>")
+    queries = vectors.where("id % 100 = 0")
+    expected = sorted(map(tuple, largest_products(queries, vectors, 5, 64).collect()))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        result = largest_products(queries, vectors, 5, 64)
+        assert sorted(map(tuple, result.collect())) == expected
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        seen = [line for line in plan.splitlines() if "SortMergeJoin" in line or "ShuffledHashJoin" in line]
+        assert seen and all("deal" in line for line in seen)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+        spark.conf.set("spark.sql.adaptive.enabled", "true")

@@ -31,3 +31,16 @@ def test_round_trip(spark, scratch):
     small = read_chunks(write_archives(pages, f"file://{scratch}/b", dedup_from=10)).collect()
     assert not [r for r in small if r.record_type == "revisit"]
     assert read_chunks(write_archives(pages.limit(0), f"file://{scratch}/c")).count() == 0
+
+
+def test_null_and_repeated_pages(spark, scratch):
+    """No payload is lost when pages share an identifier or have none."""
+    rows = [(5, "own"), (5, "common"), (9, "common"), (9, "common"), (None, "common"), (None, "alone"), (None, "twice"), (None, "twice"), (7, "alone 7")]
+    pages = spark.createDataFrame([(i, None, t) for i, t in rows], "page_id long, url string, html string")
+    found = read_chunks(write_archives(pages, f"file://{scratch}/odd")).collect()
+    payloads = sorted(((r.record_id, bytes(r.data).decode(), r.refers_to) for r in found), key=lambda r: r[:2])
+    name = lambda i: f"<urn:page:{i}>"
+    assert payloads == sorted(
+        [(name(5), "own", None), (name(5), "", name(9)), (name(9), "common", None), (name(9), "common", None), (name(""), "", name(9))]
+        + [(name(""), "alone", None), (name(""), "twice", None), (name(""), "twice", None), (name(7), "alone 7", None)], key=lambda r: r[:2]
+    )
