@@ -55,6 +55,20 @@ def _packed(docs: DataFrame) -> DataFrame:
     return with_arrow_columns(docs, F.col("text"), [StructField("text", BinaryType())], pack).withColumnRenamed("text", "data")
 
 
+def _placed(texts: DataFrame) -> DataFrame:
+    """Give each different text a place of its own (``doc``), in the order of ``id``.
+
+    The identifiers themselves serve, unless one of them names several texts.
+    """
+    content = F.xxhash64("data")
+    keys = texts.where("id is not null").select("id", content.alias("content")).distinct()
+    if keys.groupBy("id").count().where("count > 1").isEmpty():
+        return texts.withColumn("doc", F.col("id"))
+    order = keys.repartitionByRange("id", "content").sortWithinPartitions("id", "content")
+    places = saved(order.withColumn("doc", F.monotonically_increasing_id()))
+    return saved(texts.withColumn("content", content).join(places, ["id", "content"], "left").drop("content"))
+
+
 def _unpack(data: pa.Scalar) -> bytes:
     return zstandard.ZstdDecompressor().decompress(data.as_py())
 
@@ -267,12 +281,13 @@ def without_repeats(
 
     A null text counts as empty. A row without an identifier has no place in
     the order and stays whole. Equal rows are one document, each with the same
-    result; one identifier must not name different texts. Other columns of
-    ``docs`` play no part.
+    result. Different texts under one identifier are documents of their own, one
+    after the other in an order that reruns keep. Other columns of ``docs`` play
+    no part.
     """
     others = [F.struct(*carried).alias("carried")] if carried else []
-    docs = docs.select(F.col(doc_col).cast("long").alias("doc"), F.col(text_col).cast("binary").alias("text"), *others)
-    texts = saved(_packed(docs)).withColumn("first", F.lit(0))
+    docs = docs.select(F.col(doc_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"), *others)
+    texts = _placed(saved(_packed(docs))).withColumn("first", F.lit(0))
     rest, found = texts.where("doc is not null").select("doc", "first", "data"), []
     for prefix in (max(1, length // 4), max(1, length * 7 // 8), length):
         places = _round(rest, prefix, length)
@@ -282,4 +297,4 @@ def without_repeats(
             discard(last)
     repeated = found[0].union(found[1]).union(found[2])
     cut = _without(texts, repeated, length, whole_characters)
-    return cut.select(F.col("doc").alias(doc_col), "removed", "kept", *(["carried.*"] if carried else []))
+    return cut.select(F.col("id").alias(doc_col), "removed", "kept", *(["carried.*"] if carried else []))

@@ -62,6 +62,16 @@ def test_odd_rows(spark):
     assert sorted(kept, key=str) == [(1, size), (1, size), (2, 0), (None, size)]
 
 
+def test_one_identifier_on_different_texts_loses_none(spark):
+    draw = random.Random(3)
+    one, two, three = ("".join(draw.choices("abcdef ", k=300)) for _ in range(3))
+    rows = [(1, one), (5, two), (5, three), (5, three), (7, two + one), (None, one), (9, None), (9, three[:150])]
+    found = without_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), carried=("text",)).collect()
+    kept = sorted((str(r.doc_id), r.text or "", bytes(r.kept).decode()) for r in found)
+    cut = {(7, two + one): "", (9, three[:150]): ""}
+    assert kept == sorted((str(i), t or "", cut.get((i, t), t or "")) for i, t in rows)
+
+
 def test_keeps_characters_whole(spark):
     rows = [(1, "é" * 60 + "a" * 10), (2, "aé" + "é" * 70)]
     for row in without_repeats(spark.createDataFrame(rows, "doc_id long, text string"), 15, whole_characters=True).collect():
