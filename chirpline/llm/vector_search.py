@@ -10,16 +10,17 @@ multiplied out.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chirpline.llm.storage import saved
 
-_BUCKET = "ids binary, lengths binary, vectors binary, dim int, longest double"
+_BUCKET = "ids binary, lengths binary, vectors binary, kind string, dim int, longest double"
 #: From this cosine on, coordinates rule out more than lengths do.
 _BY_COORDINATES = 0.5
 _COORDINATES = 3
@@ -27,6 +28,12 @@ _COORDINATES = 3
 _FIRST = 16
 
 
+def _narrow(rows: np.ndarray) -> np.ndarray:
+    """The same integers in the smallest type that holds them."""
+    low, high = rows.min(initial=0), rows.max(initial=0)
+    return rows.astype(next(t for t in ("i1", "i2", "i4", "i8") if np.iinfo(t).min <= low and high <= np.iinfo(t).max))
+
+
 def _buckets(vectors: DataFrame, size: int) -> DataFrame:
     """Pack vectors of one dimension and similar length, longest first, into rows; copies count once."""
 
@@ -45,8 +52,10 @@ def _buckets(vectors: DataFrame, size: int) -> DataFrame:
                 last = ids[-1], rows[-1]
                 ids, lengths, rows = ids[new], lengths[new], rows[new]
                 for at in range(0, len(ids), size):
-                    columns = [pa.array([x[at : at + size].tobytes()], pa.binary()) for x in (ids, lengths, rows)]
-                    yield pa.record_batch([*columns, pa.array([dims[start]], pa.int32()), pa.array([lengths[at]])], names=["ids", "lengths", "vectors", "dim", "longest"])
+                    block = _narrow(rows[at : at + size])
+                    columns = [pa.array([x.tobytes()], pa.binary()) for x in (ids[at : at + size], lengths[at : at + size], block)]
+                    columns += [pa.array([block.dtype.str]), pa.array([dims[start]], pa.int32()), pa.array([lengths[at]])]
+                    yield pa.record_batch(columns, names=["ids", "lengths", "vectors", "kind", "dim", "longest"])
 
     order = ("dim", F.desc("squares"), "id")
     return saved(vectors.repartitionByRange(*order).sortWithinPartitions(*order, "vector").mapInArrow(pack, _BUCKET))
@@ -57,12 +66,28 @@ def _longest(buckets: DataFrame, size: int) -> DataFrame:
     order = Window.partitionBy("dim").orderBy(F.desc("longest"), "ids")
     before = F.sum(F.octet_length("ids") / 8).over(order.rowsBetween(Window.unboundedPreceding, -1))
     top = buckets.withColumn("place", F.row_number().over(order)).where(F.col("place") <= _FIRST).withColumn("before", before)
-    parts = top.where(F.coalesce("before", F.lit(0)) < size).groupBy("dim").agg(F.sort_array(F.collect_list(F.struct("place", "longest", "ids", "lengths", "vectors"))).alias("parts"))
+    part = F.struct("place", "longest", "ids", "lengths", "vectors", "kind")
+    return top.where(F.coalesce("before", F.lit(0)) < size).groupBy("dim").agg(F.sort_array(F.collect_list(part)).alias("parts"))
+
+
+def _joined(parts: list[dict]) -> dict:
+    """One bucket out of several, longest first."""
+    vectors = np.concatenate([np.frombuffer(part["vectors"], part["kind"]) for part in parts])
+    return {
+        "longest": parts[0]["longest"],
+        **{name: b"".join(part[name] for part in parts) for name in ("ids", "lengths")},
+        "vectors": vectors.tobytes(),
+        "kind": vectors.dtype.str,
+    }
 
-    def joined(name: str) -> Column:
-        return F.aggregate("parts", F.lit(b""), lambda start, part: F.concat(start, part[name])).alias(name)
 
-    return parts.select("dim", F.col("parts")[0]["longest"].alias("longest"), *(joined(name) for name in ("ids", "lengths", "vectors")))
+def _grid(buckets: int, blocks: int, tasks: int) -> tuple[int, int]:
+    """Into how many groups to deal buckets and blocks of queries, a quarter as large.
+
+    About ``tasks`` pairs of groups arise, with the fewest bytes in copies.
+    """
+    groups = max(1, min(blocks, round(math.sqrt(tasks * blocks / (4 * max(1, buckets))))))
+    return max(1, min(buckets, math.ceil(tasks / groups))), groups
 
 
 def _products(left: np.ndarray, right: np.ndarray, bound: float) -> np.ndarray:
@@ -91,8 +116,8 @@ def _best(k: int, row: dict, floors: np.ndarray | None) -> tuple[np.ndarray, np.
     """Query ids, vector ids and scores of up to ``k`` results for each query in one bucket."""
     ids, queries = (np.frombuffer(row[x], np.int64) for x in ("ids", "q_ids"))
     lengths, q_lengths = (np.frombuffer(row[x], np.float64) for x in ("lengths", "q_lengths"))
-    vectors = np.frombuffer(row["vectors"], np.int64).reshape(len(ids), row["dim"])
-    asked = np.frombuffer(row["q_vectors"], np.int64).reshape(len(queries), row["dim"])
+    vectors = np.frombuffer(row["vectors"], row["kind"]).reshape(len(ids), row["dim"])
+    asked = np.frombuffer(row["q_vectors"], row["q_kind"]).reshape(len(queries), row["dim"])
     bound = float(lengths.max() * q_lengths.max())
     if floors is None:
         floors = np.full(len(queries), -(2**63), dtype=np.int64)
@@ -137,9 +162,11 @@ def largest_products(queries: DataFrame, vectors: DataFrame, k: int = 20, bucket
     own; as queries, they ask together for the ``k`` best of their results.
 
     Every query meets every bucket, both packed into blocks; a first pass over
-    the longest vectors gives each query a score to beat. Buckets are dealt
-    over the session's number of shuffle partitions, each with a copy of the
-    queries, so that the work spreads although most vectors have one dimension.
+    the longest vectors gives each query a score to beat. Buckets and blocks
+    are dealt into groups, and each pair of groups meets in one of about as
+    many tasks as the session has shuffle partitions, so that the work spreads
+    although most vectors have one dimension. The copies this takes go from
+    task to task and never through the driver.
     """
     squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
     usable = F.col("id").isNotNull() & F.col("vector").isNotNull() & ~F.exists("vector", lambda x: x.isNull())
@@ -147,13 +174,13 @@ def largest_products(queries: DataFrame, vectors: DataFrame, k: int = 20, bucket
         _buckets(df.where(usable).select("id", "vector", F.size("vector").alias("dim"), squares.alias("squares")), size)
         for df, size in ((vectors, bucket), (queries, bucket // 4))
     ]
-    buckets, asked = packed[0], packed[1].select(*(F.col(c).alias(f"q_{c}") for c in ("ids", "lengths", "vectors", "dim")))
+    buckets, asked = packed[0], packed[1].select(*(F.col(c).alias(f"q_{c}") for c in ("ids", "lengths", "vectors", "kind", "dim")))
     longest = saved(_longest(buckets, bucket))
 
     def first_floors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                query, _, score = _best(k, row, None)
+                query, _, score = _best(k, row | _joined(row["parts"]), None)
                 order = np.lexsort((score, query))
                 query, score = query[order], score[order]
                 own = np.frombuffer(row["q_ids"], np.int64)
@@ -162,11 +189,12 @@ def largest_products(queries: DataFrame, vectors: DataFrame, k: int = 20, bucket
                 full = stop - start >= k
                 floors[full] = score[start[full]]
                 columns = [row["q_ids"], row["q_lengths"], row["q_vectors"], floors.tobytes()]
-                yield pa.record_batch([*(pa.array([x], pa.binary()) for x in columns), pa.array([row["dim"]], pa.int32())], names=["q_ids", "q_lengths", "q_vectors", "floors", "q_dim"])
+                columns = [*(pa.array([x], pa.binary()) for x in columns), pa.array([row["q_kind"]]), pa.array([row["dim"]], pa.int32())]
+                yield pa.record_batch(columns, names=["q_ids", "q_lengths", "q_vectors", "floors", "q_kind", "q_dim"])
 
     asked = saved(
         asked.join(longest, F.col("q_dim") == F.col("dim")).drop("q_dim").mapInArrow(
-            first_floors, "q_ids binary, q_lengths binary, q_vectors binary, floors binary, q_dim int"
+            first_floors, "q_ids binary, q_lengths binary, q_vectors binary, floors binary, q_kind string, q_dim int"
         )
     )
 
@@ -178,10 +206,17 @@ def largest_products(queries: DataFrame, vectors: DataFrame, k: int = 20, bucket
                 yield pa.record_batch([pa.array(x) for x in found], names=["query_id", "id", "score"])
 
     # One row for each block of queries and bucket.
-    deals = int(buckets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = buckets.withColumn("deal", F.pmod(F.xxhash64("ids"), F.lit(deals)))
-    copied = asked.withColumn("q_deal", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(deals - 1).cast("long"))))
-    pairs = dealt.join(copied, (F.col("q_dim") == F.col("dim")) & (F.col("q_deal") == F.col("deal"))).drop("q_dim", "deal", "q_deal")
+    deals, groups = _grid(buckets.count(), asked.count(), int(buckets.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+    def dealt(blocks: DataFrame, ids: str, own: str, n: int, other: str, copies: int) -> DataFrame:
+        places = F.sequence(F.lit(0).cast("long"), F.lit(copies - 1).cast("long"))
+        return blocks.withColumn(own, F.pmod(F.xxhash64(ids), F.lit(n))).withColumn(other, F.explode(places))
+
+    left = dealt(buckets, "ids", "deal", deals, "group", groups)
+    right = dealt(asked, "q_ids", "q_group", groups, "q_deal", deals)
+    # Files do not tell how large the copies are, so Spark might broadcast them.
+    met = (F.col("q_dim") == F.col("dim")) & (F.col("q_deal") == F.col("deal")) & (F.col("q_group") == F.col("group"))
+    pairs = left.hint("merge").join(right, met).drop("q_dim", "deal", "q_deal", "group", "q_group")
     results = pairs.mapInArrow(search, "query_id long, id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return results.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")

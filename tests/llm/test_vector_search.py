@@ -59,3 +59,10 @@ def test_spreads_without_broadcasts(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_copies_of_queries_stay_off_the_driver(spark):
+    """However small the files look, the copied blocks of queries are not broadcast."""
+    vectors = spark.createDataFrame([(i, [i % 91 - 45, i % 17]) for i in range(300)], "id long, vector array<long>")
+    plan = largest_products(vectors.where("id % 20 = 0"), vectors, 5, 64)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
