@@ -7,6 +7,7 @@ Loading it needs no custom class, and callers score raw text directly.
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Sequence
 
@@ -29,6 +30,8 @@ from chirpline.operators.features import VOCAB_SIZE, fit_count_vectorizer, label
 
 SEED = 42
 SVM_PENALTY = 0.1
+#: Most rows that one task trains on; the random forest takes about 280 MB for them.
+ROWS_PER_TASK = 2**15
 PUBLISHED_SCHEMA = "version bigint, name string, n_train bigint"
 CLASSIFIERS = ("svm", "random_forest", "logistic", "naive_bayes")
 
@@ -61,6 +64,15 @@ def make_classifier(kind: str, label: str = "class", features: str = "features",
     raise ValueError(f"unknown classifier {kind!r}; pick one of {CLASSIFIERS}")
 
 
+def in_even_parts(train: DataFrame, n: int) -> DataFrame:
+    """Deal ``n`` featurised rows over tasks of at most about ``ROWS_PER_TASK``; so few are left where they are.
+
+    Files decide otherwise how many rows a task has.  That is too many for the
+    random forest, which keeps every feature of a row, zeros included.
+    """
+    return train.repartition(math.ceil(n / ROWS_PER_TASK)) if n > ROWS_PER_TASK else train
+
+
 def check_binary_labels(docs: DataFrame, label: str = "class", both: bool = True) -> None:
     """Fail if a label is not 0.0 or 1.0 or, with ``both``, if one of them is missing."""
     seen = {r[0] for r in docs.select(label).distinct().limit(3).collect()}
@@ -110,7 +122,7 @@ def fit_text_model(
     try:
         vectorizer, vocab = fit_count_vectorizer(cleaned, tokens, features, vocab_size)
         check_binary_labels(cleaned, label, both_classes)
-        train = vectorizer.transform(cleaned).select(label, features)
+        train = in_even_parts(vectorizer.transform(cleaned).select(label, features), cleaned.count())
         train.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             model = make_classifier(classifier, label, features, prediction,

@@ -198,3 +198,19 @@ def test_word_vectors_are_the_same_in_a_rerun(spark):
         return sum(x * y for x, y in zip(first[a], first[b])) / size(first[a]) / size(first[b])
 
     assert cosine("love", "happy") > cosine("love", "angry") and cosine("hate", "cold") > cosine("cold", "great")
+
+
+def test_no_task_trains_on_too_many_rows(spark, monkeypatch):
+    """Rows that come in one piece are dealt over tasks before a classifier sees them."""
+    sizes = []
+
+    class Recorder:
+        def fit(self, train):
+            sizes.extend(r["count"] for r in train.groupBy(F.spark_partition_id()).count().collect())
+
+    monkeypatch.setattr(M, "make_classifier", lambda *args, **kwargs: Recorder())
+    n = 3 * M.ROWS_PER_TASK
+    text = F.when(F.col("id") % 2 == 0, "lovely morning").otherwise("awful evening")
+    docs = spark.range(n, numPartitions=1).select(text.alias("text"), (F.col("id") % 2).cast("double").alias("class"))
+    M.fit_text_model(docs, "random_forest")
+    assert sum(sizes) == n and max(sizes) <= M.ROWS_PER_TASK + 1
