@@ -9,10 +9,13 @@ IDF weights, per-dimension minima and maxima.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.ml.feature import (
     CountVectorizerModel,
@@ -25,6 +28,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    ArrayType,
     DoubleType,
     IntegerType,
     LongType,
@@ -52,8 +56,8 @@ W2V_NEGATIVES = 5
 W2V_CHUNK = 1024
 W2V_MOVES = 16
 W2V_PARTITIONS = 32
-#: Rows of a common word are joined in so many places.
-W2V_SPREAD = 8
+#: About so many rows look up the vectors of their words together.
+W2V_ROWS = 2**16
 SEED = 42
 
 VOCAB_SCHEMA = StructType(
@@ -253,31 +257,31 @@ def mean_word_vectors(
 ) -> DataFrame:
     """``keep..., out``: the mean vector of each row's tokens that have a vector.
 
-    Tokens are exploded with their position, joined to ``vectors`` (word, vec)
-    and summed back per row in token order, so rows with equal tokens get
-    exactly equal features.  Each vector is there ``W2V_SPREAD`` times, so that
-    the rows of a common word meet it in several tasks.  Repeats count; a row with no such token gets
-    zeros.
+    Rows are dealt into blocks of about ``W2V_ROWS``.  Each block gets the
+    vectors (word, vec) of its distinct words once, so the tokens move only as
+    part of their rows.  Sums run in token order, so rows with equal tokens get
+    exactly equal features.  Repeats count; a row with no such token gets zeros.
     """
-    rows = df.select(*keep, F.col(tokens).alias("_t")).withColumn(
-        "_rid", F.monotonically_increasing_id()
-    )
-    exploded = rows.select("_rid", *keep, F.posexplode_outer("_t").alias("_pos", "word"))
-    spread = F.pmod("_rid", F.lit(W2V_SPREAD))
-    copies = vectors.withColumn("_place", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(W2V_SPREAD - 1).cast("bigint"))))
-    joined = exploded.withColumn("_place", spread).join(copies, ["word", "_place"], "left")
-    zero = F.array(*[F.lit(0.0) for _ in range(dim)])
-    grouped = joined.groupBy("_rid", *keep).agg(
-        F.array_sort(
-            F.collect_list(F.when(F.col("vec").isNotNull(), F.struct("_pos", "vec")))
-        ).alias("_parts")
-    )
-    total = F.aggregate(
-        "_parts", zero, lambda acc, p: F.zip_with(acc, p["vec"], lambda a, b: a + b)
-    )
-    n = F.size("_parts")
-    mean = F.when(n > 0, F.transform(total, lambda s: s / n)).otherwise(zero)
-    return grouped.select(*keep, mean.alias(out))
+    rows = df.select(*keep, F.col(tokens).alias("_tokens"))
+    blocks = max(1, math.ceil(df.count() / W2V_ROWS))
+    rows = rows.withColumn("_block", F.pmod(F.xxhash64(*keep, "_tokens"), F.lit(blocks)))
+    words = rows.select(F.col("_block").alias("_asking"), F.explode("_tokens").alias("word")).distinct()
+    found = words.join(vectors.select("word", "vec"), "word")
+
+    def means(block: pa.Table, known: pa.Table) -> pa.Table:
+        lists = block["_tokens"].combine_chunks()
+        row = np.repeat(np.arange(len(lists)), pc.fill_null(pc.list_value_length(lists), 0).to_numpy())
+        place = pc.fill_null(pc.index_in(lists.flatten(), value_set=known["word"].combine_chunks()), -1).to_numpy()
+        row, place = row[place >= 0], place[place >= 0]
+        vecs = known["vec"].combine_chunks().flatten().to_numpy().reshape(-1, dim)
+        n = np.maximum(1, np.bincount(row, minlength=len(lists)))
+        # Each sum runs in the order of the tokens.
+        mean = np.stack([np.bincount(row, vecs[place, k], len(lists)) / n for k in range(dim)], axis=1)
+        ends = pa.array(np.arange(len(lists) + 1, dtype=np.int32) * dim)
+        return block.select(list(keep)).append_column(out, pa.ListArray.from_arrays(ends, pa.array(mean.reshape(-1))))
+
+    schema = StructType([*(df.schema[c] for c in keep), StructField(out, ArrayType(DoubleType()))])
+    return rows.groupBy("_block").cogroup(found.groupBy("_asking")).applyInArrow(means, schema)
 
 
 # ---------------------------------------------------------------------------

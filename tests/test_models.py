@@ -184,6 +184,25 @@ def test_mean_word_vectors(spark):
     assert got[2] == [0.0, 0.0, 0.0] and got[3] == [0.0, 0.0, 0.0]
 
 
+def test_mean_word_vectors_in_blocks(spark, monkeypatch):
+    """Blocks of rows give the sums in token order, and tokens are not shuffled one by one."""
+    monkeypatch.setattr(V, "W2V_ROWS", 50)
+    vectors = {f"w{i}": [i / 7, -i / 3, 0.1] for i in range(30)}
+    rows = [(i, None if i % 50 == 7 else [f"w{(i * k) % 37}" for k in range(i % 9)]) for i in range(400)] * 2
+    table = spark.createDataFrame(list(vectors.items()), "word string, vec array<double>")
+    result = V.mean_word_vectors(spark.createDataFrame(rows, "k long, t array<string>"), "t", table, "m", ["k"])
+    expected = []
+    for key, tokens in rows:
+        known = [vectors[w] for w in tokens or [] if w in vectors]
+        expected.append((key, [sum(column) / len(known) for column in zip(*known)] if known else [0.0] * 3))
+    got = sorted((r.k, r.m) for r in result.collect())
+    assert [k for k, _ in got] == [k for k, _ in sorted(expected)]
+    assert all(a == pytest.approx(b, abs=1e-12) for (_, a), (_, b) in zip(got, sorted(expected)))
+    assert "posexplode" not in result._jdf.queryExecution().optimizedPlan().toString()
+    empty = V.mean_word_vectors(spark.createDataFrame(rows[:9], "k long, t array<string>"), "t", table.limit(0), "m", ["k"])
+    assert {tuple(r.m) for r in empty.collect()} == {(0.0, 0.0, 0.0)}
+
+
 def test_word_vectors_are_the_same_in_a_rerun(spark):
     # Made-up documents of two topics, many of them copies of each other.
     topics = ["love great happy movie song".split(), "hate awful angry rain cold".split()]
