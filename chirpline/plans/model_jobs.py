@@ -85,7 +85,7 @@ def tfidf_vectors_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fit_w2v(spark: SparkSession, data_dir: str):
-    docs = _doc_tokens(_docs(spark, data_dir))
+    docs = _doc_tokens(_docs(spark, data_dir), keep=("id",))
     return V.fit_word2vec(docs, "clean_tokens"), docs
 
 
@@ -99,7 +99,7 @@ def word2vec_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def word2vec_scaled_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word2Vec message vectors min-max scaled (bounds from the corpus) and clamped."""
     model, docs = _fit_w2v(spark, data_dir)
-    doc_means = V.mean_word_vectors(docs, "clean_tokens", model, "features", ["class"])
+    doc_means = V.mean_word_vectors(docs, "clean_tokens", model, "features", ["id"])
     mins, maxs = V.fit_min_max(doc_means, "features")
     feed_means = V.mean_word_vectors(_feed_tokens(spark, data_dir), "clean_tokens", model,
                                      "features", KEY)
