@@ -80,7 +80,7 @@ def rescore_audited_messages_job(spark: SparkSession, data_dir: str) -> DataFram
     )
     docs = V.labelled_documents(labelled(spark, data_dir)).select("class", T.clean_tokens("text").alias("clean_tokens"))
     vectorizer, _ = V.fit_count_vectorizer(docs, "clean_tokens")
-    train = vectorizer.transform(docs).select("class", "features").persist(StorageLevel.MEMORY_AND_DISK)
+    train = M.in_even_parts(vectorizer.transform(docs).select("class", "features"), docs.count()).persist(StorageLevel.MEMORY_AND_DISK)
     test = vectorizer.transform(messages).select("pred", "hand", "features").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         M.check_binary_labels(train)
