@@ -386,7 +386,8 @@ def _featurize(kind: str, train: DataFrame, test: DataFrame):
 
         def scaled(df):
             arr = V.min_max_scaled(F.col("m"), mins, maxs, clamp=True)
-            return df.select(*keep, array_to_vector(arr).alias("features"))
+            # The forest draws its samples by place, so a rerun needs the same order.
+            return df.sortWithinPartitions("_row").select(*keep, array_to_vector(arr).alias("features"))
 
         return scaled(tr), scaled(te)
     raise ValueError(f"unknown vectorizer {kind!r}")
@@ -408,9 +409,10 @@ def compare_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
     test = toks.where(F.col("_test")).drop("_test")
     results = []
     try:
+        n_train = train.count()
         for vkind in VECTORIZERS:
             tr, te = _featurize(vkind, train, test)
-            tr = tr.select("class", "features").persist(StorageLevel.MEMORY_AND_DISK)
+            tr = M.in_even_parts(tr.select("class", "features"), n_train).persist(StorageLevel.MEMORY_AND_DISK)
             te = te.select("class", "features").persist(StorageLevel.MEMORY_AND_DISK)
             try:
                 M.check_binary_labels(tr)
